@@ -56,3 +56,37 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``flowlane`` importable in Python workers (once per Spark application).
+
+    Python-side operators (Arrow batch mappers) run code from this package on
+    executors.  When the package is not installed there, a zip of it is
+    added with ``addPyFile``, Spark's standard way to ship Python code.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    import flowlane
+
+    pkg_dir = os.path.dirname(os.path.abspath(flowlane.__file__))
+    base = os.path.dirname(pkg_dir)
+    out_dir = tempfile.mkdtemp(prefix="flowlane-pyfiles-")
+    archive = os.path.join(out_dir, "flowlane.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -32,7 +32,9 @@ def norm(v, digits: int = 6):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return round(v, digits) + 0.0
+        if abs(v) < 10.0 ** -digits:
+            return 0.0
+        return float(f"{v:.{digits + 3}g}") + 0.0
     if isinstance(v, decimal.Decimal):
         return norm(float(v), digits)
     if isinstance(v, datetime.datetime):
