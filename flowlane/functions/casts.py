@@ -62,6 +62,20 @@ def is_finite(col: Column) -> Column:
     return F.abs(col) < F.lit(float("inf"))
 
 
+def converts_finite(col: Column, dtype: T.DataType) -> Column:
+    """True when the raw value converts to a finite double (NULL counts as false).
+
+    Stated on the raw column so a filter need not repeat the conversion:
+    integers are finite whenever present, doubles are tested directly and
+    only text is parsed.
+    """
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.BooleanType)):
+        return col.isNotNull()
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.coalesce(is_finite(col), F.lit(False))
+    return F.coalesce(is_finite(to_double(col, dtype)), F.lit(False))
+
+
 def to_label(col: Column, dtype: T.DataType) -> Column:
     """Convert a raw label to TINYINT.
 

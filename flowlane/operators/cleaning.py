@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlane.functions.casts import is_finite, to_double, to_label
+from flowlane.functions.casts import converts_finite, is_finite, to_double, to_label
 from flowlane.sources.catalog import KEYS, LABEL
 
 
@@ -110,11 +110,17 @@ def clean_condition(features: Sequence[str], label: str = LABEL) -> Column:
 
 
 def raw_clean_condition(raw: DataFrame, features: Sequence[str], label: str = LABEL) -> Column:
-    """The clean predicate evaluated directly on raw columns (for one-pass audits)."""
-    cond = to_label(F.col(label), _dtype(raw, label)).isin(0, 1)
+    """The clean predicate stated on raw columns.
+
+    Cleaning filters with this predicate before converting, so the filter
+    does not repeat the projection's conversion expressions (a filter over
+    many aliased conversions makes Catalyst's constraint inference grow
+    exponentially once the table is joined).
+    """
+    cond = F.coalesce(to_label(F.col(label), _dtype(raw, label)).isin(0, 1), F.lit(False))
     for f in features:
-        cond = cond & is_finite(to_double(F.col(f), _dtype(raw, f)))
-    return F.coalesce(cond, F.lit(False))
+        cond = cond & converts_finite(F.col(f), _dtype(raw, f))
+    return cond
 
 
 def clean_flows(
@@ -125,5 +131,6 @@ def clean_flows(
     One select and one where over the scan; running it on its own output
     changes nothing.
     """
-    typed = typed_flows(raw, features, label, keys)
-    return typed.where(clean_condition(features, label))
+    require_columns(raw, [*keys, *features, label])
+    kept = raw.where(raw_clean_condition(raw, features, label))
+    return kept.select(*keys, *feature_values(raw, features), label_value(raw, label))

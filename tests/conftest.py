@@ -10,7 +10,7 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", "flowlane-tests", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[8]", "flowlane-tests", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="flowlane-test-"))
