@@ -96,3 +96,36 @@ def dataset_infos(datasets: DataFrame) -> list[DatasetInfo]:
         "dataset", "dataset_name", "raw_path", "csv_delimiter", "has_header"
     ).orderBy("dataset").collect()
     return [DatasetInfo(*r) for r in rows]
+
+
+# Raw export columns holding text or fractional numbers; the rest are integers.
+RAW_TEXT_COLUMNS = ["dataset", "IPV4_SRC_ADDR", "IPV4_DST_ADDR", "L7_PROTO", "Label", "Attack"]
+RAW_DOUBLE_COLUMNS = [
+    "SRC_TO_DST_SECOND_BYTES", "DST_TO_SRC_SECOND_BYTES",
+    "SRC_TO_DST_IAT_AVG", "SRC_TO_DST_IAT_STDDEV", "DST_TO_SRC_IAT_AVG", "DST_TO_SRC_IAT_STDDEV",
+]
+
+
+def raw_schema():
+    """The raw export schema (57 columns) in file order."""
+    from pyspark.sql import types as T
+
+    def kind(name):
+        if name in RAW_TEXT_COLUMNS:
+            return T.StringType()
+        if name in RAW_DOUBLE_COLUMNS:
+            return T.DoubleType()
+        return T.LongType()
+
+    return T.StructType([T.StructField(c, kind(c)) for c in RAW_COLUMNS])
+
+
+def clean_schema(features=None, label: str = LABEL):
+    """flow_id, dataset, the features as DOUBLE, then the label as TINYINT."""
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        [T.StructField("flow_id", T.LongType()), T.StructField("dataset", T.StringType())]
+        + [T.StructField(f, T.DoubleType()) for f in (features or DEFAULT_FEATURES)]
+        + [T.StructField(label, T.ByteType())]
+    )

@@ -92,3 +92,40 @@ def read_csv_dataset_folders(
     opts = csv_options(delimiter, header)
     df = spark.read.options(**opts).schema(data_schema).csv(path)
     return df.select(*schema.fieldNames())
+
+
+def blank_text_to_null(df: DataFrame) -> DataFrame:
+    """Empty strings become NULL in every text column (CSV cannot tell them apart)."""
+    cols = [
+        F.when(F.col(f.name) == "", F.lit(None).cast("string")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
+def read_export_csv(
+    spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",", header: bool = True,
+    multiline: bool = False,
+) -> DataFrame:
+    """Read one raw CSV export into ``schema``.
+
+    With a header, columns are matched by the names in the header (file
+    order does not matter) and converted to the schema's types; without one,
+    columns are taken in schema order.  Empty fields read as NULL.  Keep
+    ``multiline`` off for large exports: it makes each file a single task.
+    """
+    opts = csv_options(delimiter, header)
+    opts["multiLine"] = str(bool(multiline)).lower()
+    if header:
+        text = spark.read.options(**opts).option("inferSchema", "false").csv(path)
+        missing = [f.name for f in schema.fields if f.name not in text.columns]
+        if missing:
+            raise ValueError(f"CSV {path} lacks columns: {', '.join(missing)}")
+        typed = text.select(*[
+            F.col(f.name).cast(f.dataType).alias(f.name) if not isinstance(f.dataType, T.StringType) else F.col(f.name)
+            for f in schema.fields
+        ])
+    else:
+        typed = spark.read.options(**opts).schema(schema).csv(path)
+    return blank_text_to_null(typed)
