@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlane.operators import network as N
-from flowlane.plans.preparation import model_features
+from flowlane.plans.preparation import CLEAN_FLOWS_SQL, model_features
 from flowlane.session import scratch_path
 from flowlane.sources import catalog as C
 from flowlane.sources.tables import MODEL_PARAMS, read_table
 from flowlane.streaming import flows as ST
 
 
+STREAM_LABEL_COUNTS_SQL = (
+    f'SELECT dataset, "Label", CAST(count(*) AS BIGINT) AS rows FROM ({CLEAN_FLOWS_SQL}) GROUP BY dataset, "Label"'
+)
+
+
 def raw_source(data_dir: str) -> str:
     """The arriving raw export files of a data folder (a glob over flow_records files)."""
     return f"{data_dir.rstrip('/')}/flow_records*.parquet"
