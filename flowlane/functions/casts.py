@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 # Decimal or scientific notation, after trimming.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Surrounding white space removed before parsing.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# White space characters trimmed from both ends before parsing.
+EDGE_SPACE_CHARS = " \t\n\r\f\u000b"
 
 NAN_WORDS = ["nan", "+nan", "-nan"]
 POS_INF_WORDS = ["inf", "+inf", "infinity", "+infinity"]
@@ -27,8 +27,8 @@ TINYINT_MAX = 127
 
 
 def trimmed(col: Column) -> Column:
-    """Text without leading or trailing white space."""
-    return F.regexp_replace(col, EDGE_SPACE_PATTERN, "")
+    """Text without leading or trailing white space (a character trim, no regex)."""
+    return F.btrim(col, F.lit(EDGE_SPACE_CHARS))
 
 
 def text_to_double(col: Column) -> Column:
@@ -82,9 +82,7 @@ def to_label(col: Column, dtype: T.DataType) -> Column:
     The value is read as a number and rounded to the nearest integer with
     halves away from zero ('1.0' -> 1, '0.4' -> 0, '0.5' -> 1).  NULL when the
     raw value is NULL, empty, not a number, not finite, or rounds outside
-    -128..127.  Other values (2, -1) are kept; filtering is a separate step.
+    -128..127 (the checked cast gives NULL there).  Other values (2, -1) are
+    kept; filtering is a separate step.  The raw value is parsed once.
     """
-    value = to_double(col, dtype)
-    rounded = F.round(value, 0)
-    ok = is_finite(value) & rounded.between(TINYINT_MIN, TINYINT_MAX)
-    return F.when(ok, rounded.cast("tinyint")).otherwise(F.lit(None).cast("tinyint"))
+    return F.round(to_double(col, dtype), 0).try_cast("tinyint")
