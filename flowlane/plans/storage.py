@@ -45,7 +45,7 @@ def write_flow_csv(
     """Write the clean table as CSV with a header, one folder per dataset; return it read back."""
     clean, schema = _clean_out(spark, data_dir)
     out = output_dir or scratch_path(spark, "clean-csv")
-    files.write_csv(clean.repartition(F.col("dataset")), out, delimiter, True, partition_by=["dataset"])
+    files.write_csv(clean, out, delimiter, True, partition_by=["dataset"])
     return files.read_csv_dataset_folders(spark, out, schema, delimiter, True)
 
 

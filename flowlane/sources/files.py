@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Upper bound on rows per written file, so large folders split into many files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 # Doubles are written with Java's shortest round-trip text; NaN and
 # +-Infinity use these spellings.
 CSV_NAN = "NaN"
@@ -26,17 +29,20 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> None
 
 
 def write_partitioned_parquet(
-    df: DataFrame, path: str, partition_by: Sequence[str], compression: str = "snappy"
+    df: DataFrame, path: str, partition_by: Sequence[str], compression: str = "snappy",
+    max_records_per_file: int = MAX_RECORDS_PER_FILE,
 ) -> None:
     """Write ``df`` under ``path`` partitioned by the given columns.
 
-    Rows are first clustered by the partition columns so each task writes
-    few files per folder.
+    Rows are not shuffled by the partition columns first: that would send a
+    whole folder (say, the training rows of the largest dataset) through one
+    task.  Each task writes its own files into the folders its rows belong
+    to, and files are cut at ``max_records_per_file`` rows.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_by])
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("compression", compression)
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*partition_by)
         .parquet(path)
     )
