@@ -46,22 +46,23 @@ def early_stopping(history: DataFrame, patience: DataFrame) -> DataFrame:
     h = h.withColumn("_seen", F.count(F.when(present, F.lit(1))).over(upto_here))
     h = h.withColumn("_seen_at_best", F.coalesce(F.max(F.when(F.col("_is_best"), F.col("_seen"))).over(upto_here), F.lit(0)))
     h = h.withColumn("_wait", F.col("_seen") - F.col("_seen_at_best"))
-    stops = h.groupBy("run_id").agg(
-        F.coalesce(
-            F.min(F.when(F.col("_wait") >= F.col("early_stop_patience"), F.col("epoch"))), F.max("epoch")
-        ).alias("stop_epoch")
+    whole = Window.partitionBy("run_id")
+    stop = F.coalesce(
+        F.min(F.when(F.col("_wait") >= F.col("early_stop_patience"), F.col("epoch"))).over(whole),
+        F.max("epoch").over(whole),
     )
-    best = (
-        h.join(stops, "run_id")
-        .where(F.col("_is_best") & (F.col("epoch") <= F.col("stop_epoch")))
-        .groupBy("run_id")
-        .agg(F.max_by(F.struct("epoch", "val_f1"), F.col("epoch")).alias("_b"))
+    h = h.withColumn("stop_epoch", stop)
+    kept = F.when(F.col("_is_best") & (F.col("epoch") <= F.col("stop_epoch")), F.col("epoch"))
+    out = h.groupBy("run_id").agg(
+        F.first("stop_epoch").alias("stop_epoch"),
+        F.max_by(F.struct("epoch", "val_f1"), kept).alias("_b"),
+        F.max(kept).alias("_k"),
     )
-    return stops.join(best, "run_id", "left").select(
+    return out.select(
         "run_id",
         F.col("stop_epoch").cast("int").alias("stop_epoch"),
-        F.col("_b.epoch").cast("int").alias("best_epoch"),
-        F.col("_b.val_f1").alias("best_val_f1"),
+        F.when(F.col("_k").isNotNull(), F.col("_b.epoch")).cast("int").alias("best_epoch"),
+        F.when(F.col("_k").isNotNull(), F.col("_b.val_f1")).alias("best_val_f1"),
     )
 
 

@@ -74,25 +74,24 @@ def label_distribution(raw: DataFrame, features: Sequence[str], label: str = LAB
 
     Stage 'raw' groups the label text exactly as given (NULL is its own
     group); stage 'clean' counts clean rows per converted label 0 or 1.
-    Both stages come from one grouped pass over the scan.
+    One grouped pass over the scan counts (dataset, raw text, clean label);
+    each of those few groups then feeds both stages.
     """
     require_columns(raw, ["dataset", *features, label])
     clean = raw_clean_condition(raw, features, label)
     lab = to_label(F.col(label), raw.schema[label].dataType)
-    raw_text = F.col(label).cast("string")
-    grouped = raw.groupBy("dataset", raw_text.alias("raw_label"), clean.alias("is_clean"), lab.alias("clean_label")).count()
-    raw_stage = grouped.groupBy("dataset", "raw_label").agg(F.sum("count").alias("rows")).select(
-        "dataset", F.lit("raw").alias("stage"), F.col("raw_label").alias(label), "rows"
-    )
-    clean_stage = (
-        grouped.where("is_clean")
-        .groupBy("dataset", "clean_label")
-        .agg(F.sum("count").alias("rows"))
-        .select("dataset", F.lit("clean").alias("stage"), F.col("clean_label").cast("string").alias(label), "rows")
-    )
-    return raw_stage.unionByName(clean_stage).select(
-        "dataset", "stage", label, F.col("rows").cast("bigint").alias("rows")
+    grouped = raw.groupBy(
+        "dataset",
+        F.col(label).cast("string").alias("_raw"),
+        F.when(clean, lab).alias("_clean"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    stages = F.array(
+        F.struct(F.lit("raw").alias("stage"), F.lit(True).alias("_keep"), F.col("_raw").alias(label)),
+        F.struct(F.lit("clean").alias("stage"), F.col("_clean").isNotNull().alias("_keep"),
+                 F.col("_clean").cast("string").alias(label)),
     )
+    both = grouped.select("dataset", "_n", F.inline(stages)).where("_keep")
+    return both.groupBy("dataset", "stage", label).agg(F.sum("_n").cast("bigint").alias("rows"))
 
 
 def clean_label_counts(clean: DataFrame, label: str = LABEL) -> DataFrame:
