@@ -338,8 +338,12 @@ def fixed_size_sample(
     raw = raw_flows(spark, data_dir)
     sample = splitting.fixed_size_sample(raw, size=size, seed=seed)
     out = output_dir or scratch_path(spark, "sample")
-    files.write_csv_per_dataset(sample, out)
-    return sample
+    # The bounded sample is stored once as Parquet (exact values, lineage
+    # cut); the CSV side file is written from that copy.
+    files.write_parquet(sample, f"{out}/table")
+    stored = spark.read.schema(raw.schema).parquet(f"{out}/table")
+    files.write_csv_per_dataset(stored, f"{out}/csv")
+    return stored
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
