@@ -169,3 +169,28 @@ def transfer_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_id", "source_dataset", "in_domain_auc", "cross_auc_mean", "targets",
         (F.col("in_domain_auc") - F.col("cross_auc_mean")).alias("gap"),
     )
+
+
+def _report_sql() -> str:
+    p1, r1, f1 = _ratio("tp", "tp + fp"), _ratio("tp", "tp + fn"), _ratio("2 * tp", "2 * tp + fp + fn")
+    p0, r0, f0 = _ratio("tn", "tn + fn"), _ratio("tn", "tn + fp"), _ratio("2 * tn", "2 * tn + fn + fp")
+    acc = _ratio("tp + tn", "rows")
+    return (
+        f"WITH c AS ({_COUNTS_SQL}), m AS (SELECT *, {p0} AS p0, {r0} AS r0, {f0} AS f0, {p1} AS p1, {r1} AS r1, "
+        f"{f1} AS f1, {acc} AS acc, tn + fp AS s0, tp + fn AS s1 FROM c) "
+        "SELECT model_id, target_dataset, '0' AS class, p0 AS precision, r0 AS recall, f0 AS f1_score, CAST(s0 AS BIGINT) AS support FROM m "
+        "UNION ALL SELECT model_id, target_dataset, '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM m "
+        "UNION ALL SELECT model_id, target_dataset, 'accuracy', acc, acc, acc, CAST(rows AS BIGINT) FROM m "
+        "UNION ALL SELECT model_id, target_dataset, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(rows AS BIGINT) FROM m "
+        "UNION ALL SELECT model_id, target_dataset, 'weighted avg', (p0 * s0 + p1 * s1) / rows, (r0 * s0 + r1 * s1) / rows, "
+        "(f0 * s0 + f1 * s1) / rows, CAST(rows AS BIGINT) FROM m"
+    )
+
+
+CLASSIFICATION_REPORT_SQL = _report_sql()
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy and averages, per model and target."""
+    counts = E.confusion_counts(test_scores(spark, data_dir), GROUP)
+    return E.classification_report(counts, GROUP)

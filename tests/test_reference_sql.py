@@ -19,7 +19,7 @@ CASES = [
 ] + [
     (evaluation, n) for n in (
         "predicted_class", "confusion_matrix", "accuracy_by_group", "precision_recall_f1", "roc_auc_exact",
-        "epoch_validation_metrics", "transfer_gap_report",
+        "epoch_validation_metrics", "transfer_gap_report", "classification_report",
     )
 ] + [
     (history, n) for n in ("training_history", "early_stopping_epoch", "run_summary", "best_run_per_dataset")
