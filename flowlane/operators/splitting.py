@@ -16,9 +16,11 @@ every stratum into buckets (the hash order is preserved across buckets):
 3. join the offsets back by (stratum, bucket) and rank within each bucket.
 
 A row's rank is its bucket offset plus its position inside the bucket, so
-the ranks of a stratum are exactly 1..n.  Adaptive execution broadcasts the
-offsets when they are small and otherwise uses a sort-merge join that shares
-its shuffle with the bucket window, so the large side shuffles once.  The
+the ranks of a stratum are exactly 1..n.  Without a limit the rows are
+shuffled once by (stratum, bucket), ranked inside buckets, and the bucket
+sizes are read from that same shuffle output, so the input is scanned once;
+adaptive execution broadcasts the small offset table back.  With a limit,
+buckets past it are dropped before sorting.  The
 result depends only on the row identities and the seed, never on file order
 or partitioning.
 """
@@ -73,22 +75,32 @@ def rank_in_strata(
     bucket = F.shiftright(F.col(_ORDER), 64 - bucket_bits) if bucket_bits else F.lit(0).cast("bigint")
     keyed = keyed.withColumn(_BUCKET, bucket)
 
-    counts = keyed.groupBy(*strata, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.partitionBy(*strata).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *strata,
-        _BUCKET,
-        F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET),
-        *([F.sum(_COUNT).over(Window.partitionBy(*strata)).alias(total_col)] if total_col else []),
-    )
-    if limit is not None:
-        offsets = offsets.where(F.col(_OFFSET) < F.lit(limit))
+    within = Window.partitionBy(*strata, _BUCKET).orderBy(_ORDER, *id_cols)
+
+    def offsets_of(counts: DataFrame) -> DataFrame:
+        return counts.select(
+            *strata,
+            _BUCKET,
+            F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET),
+            *([F.sum(_COUNT).over(Window.partitionBy(*strata)).alias(total_col)] if total_col else []),
+        )
+
+    if limit is None:
+        # Rank inside buckets first; bucket sizes come from the same shuffled
+        # rows (the exchange is reused), so the input is scanned once.
+        local = keyed.withColumn("_local_rank", F.row_number().over(within))
+        counts = local.groupBy(*strata, _BUCKET).agg(F.max("_local_rank").alias(_COUNT))
+        ranked = local.join(offsets_of(counts), [*strata, _BUCKET], "inner")
+        ranked = ranked.withColumn(rank_col, (F.col(_OFFSET) + F.col("_local_rank")).cast("bigint"))
+        return ranked.drop(_ORDER, _BUCKET, _OFFSET, "_local_rank")
 
+    # With a limit, drop whole buckets past it before any sorting.
+    counts = keyed.groupBy(*strata, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    offsets = offsets_of(counts).where(F.col(_OFFSET) < F.lit(limit))
     joined = keyed.join(offsets, [*strata, _BUCKET], "inner")
-    within = Window.partitionBy(*strata, _BUCKET).orderBy(_ORDER, *id_cols)
     ranked = joined.withColumn(rank_col, (F.col(_OFFSET) + F.row_number().over(within)).cast("bigint"))
-    if limit is not None:
-        ranked = ranked.where(F.col(rank_col) <= F.lit(limit))
+    ranked = ranked.where(F.col(rank_col) <= F.lit(limit))
     return ranked.drop(_ORDER, _BUCKET, _OFFSET)
 
 
