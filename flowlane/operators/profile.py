@@ -104,28 +104,33 @@ def feature_dirt_report(
 ) -> DataFrame:
     """Per dataset and feature: NULL, unparsable and non-finite raw values.
 
-    ``catalog_features`` holds (feature, position).  Each row is unpivoted
-    into one (feature, three flags) entry per feature and the flags are
-    summed per (dataset, feature) -- a narrow aggregate that is partially
-    combined on the map side.  Every (dataset, feature) of the data appears,
-    zeros included.
+    ``catalog_features`` holds (feature, position).  The counts come from one
+    grouped aggregate with three cheap counters per feature (partially
+    combined on the map side) and are then unpivoted, so that every
+    (dataset, feature) appears, zeros included.  Unpivoting the rows before
+    aggregating would multiply the rows by the number of features.
     """
     require_columns(raw, ["dataset", *features])
-    entries = []
-    for f in features:
+    aggs = [F.count(F.lit(1)).alias("total_rows")]
+    for i, f in enumerate(features):
         value = to_double(F.col(f), raw.schema[f].dataType)
-        entries.append(F.struct(
+        aggs += [
+            F.count_if(F.col(f).isNull()).alias(f"n{i}"),
+            F.count_if(F.col(f).isNotNull() & value.isNull()).alias(f"u{i}"),
+            F.count_if(value.isNotNull() & ~is_finite(value)).alias(f"x{i}"),
+        ]
+    wide = raw.groupBy("dataset").agg(*aggs)
+    entries = F.array(*[
+        F.struct(
             F.lit(f).alias("feature"),
-            F.col(f).isNull().cast("int").alias("n"),
-            (F.col(f).isNotNull() & value.isNull()).cast("int").alias("u"),
-            F.coalesce(~is_finite(value), F.lit(False)).cast("int").alias("x"),
-        ))
-    long = raw.select("dataset", F.inline(F.array(*entries)))
-    counts = long.groupBy("dataset", "feature").agg(
-        F.count(F.lit(1)).alias("total_rows"), F.sum("n").alias("null_rows"),
-        F.sum("u").alias("unparsable_rows"), F.sum("x").alias("nonfinite_rows"),
-    )
-    return counts.join(catalog_features, "feature", "left").select(
+            F.col(f"n{i}").alias("null_rows"),
+            F.col(f"u{i}").alias("unparsable_rows"),
+            F.col(f"x{i}").alias("nonfinite_rows"),
+        )
+        for i, f in enumerate(features)
+    ])
+    long = wide.select("dataset", "total_rows", F.inline(entries))
+    return long.join(catalog_features, "feature", "left").select(
         "dataset",
         "feature",
         F.col("position").cast("int").alias("position"),

@@ -27,9 +27,26 @@ def raw_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FLOW_RECORDS)
 
 
+_FEATURE_CACHE: dict[tuple, list[str]] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime()
+
+
 def model_features(spark: SparkSession, data_dir: str) -> list[str]:
-    """The 41 features of the catalog in model order."""
-    return C.feature_columns(read_table(spark, data_dir, FEATURE_CATALOG))
+    """The catalog's features in model order.
+
+    The catalog is a small fixed table; its feature list is remembered per
+    catalog file and modification time, so repeated jobs do not re-read it.
+    """
+    path = f"{data_dir.rstrip('/')}/{FEATURE_CATALOG}.parquet"
+    key = (spark.sparkContext.applicationId, path, _modified(spark, path))
+    if key not in _FEATURE_CACHE:
+        _FEATURE_CACHE[key] = C.feature_columns(read_table(spark, data_dir, FEATURE_CATALOG))
+    return list(_FEATURE_CACHE[key])
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
