@@ -24,9 +24,10 @@ def require_columns(df: DataFrame, columns: Sequence[str], what: str = "input")
     Names match exactly: case and spaces matter.
     """
     present = set(df.columns)
-    missing = [c for c in columns if c not in present]
+    missing = [c for c in columns if c is None or c not in present]
     if missing:
-        raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
+        names = [c if c is not None else "<unnamed>" for c in missing]
+        raise ValueError(f"{what} lacks required columns: {', '.join(names)}")
 
 
 def _dtype(df: DataFrame, name: str):

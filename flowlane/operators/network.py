@@ -132,6 +132,25 @@ def model_from_rows(rows: Sequence) -> FlowModel:
     )
 
 
+def missing_inputs(model: FlowModel, columns) -> list[str]:
+    """The model's inputs absent from ``columns``; unnamed inputs are named by unit."""
+    present = set(columns)
+    out = []
+    for unit, name in enumerate(model.inputs):
+        if name is None:
+            out.append(f"<unnamed input at unit {unit}>")
+        elif name not in present:
+            out.append(name)
+    return out
+
+
+def require_inputs(df: DataFrame, model: FlowModel) -> None:
+    """Fail with one error naming every model input the table lacks."""
+    missing = missing_inputs(model, df.columns)
+    if missing:
+        raise ValueError(f"model {model.model_id} input lacks required columns: {', '.join(missing)}")
+
+
 def load_model(params: DataFrame, model_id: str) -> FlowModel:
     """Read one model's parameters (a few hundred rows) to the driver."""
     rows = params.where(F.col("model_id") == model_id).collect()
@@ -178,7 +197,7 @@ def score(
 
     Inputs are matched by exact name; a missing input is one error naming all.
     """
-    require_columns(df, model.inputs, f"model {model.model_id} input")
+    require_inputs(df, model)
     require_columns(df, [*keys, label])
     keys = list(keys)
     schema = T.StructType([df.schema[k] for k in keys] + list(SCORE_SCHEMA.fields[2:]))
@@ -205,7 +224,7 @@ def project(
     spark: SparkSession, df: DataFrame, model: FlowModel, keep: Sequence[str] = ("flow_id", "dataset", LABEL)
 ) -> DataFrame:
     """Standardise with the model's scaler and project onto its components: ``pc`` array."""
-    require_columns(df, model.inputs, f"model {model.model_id} input")
+    require_inputs(df, model)
     keep = list(keep)
     schema = T.StructType([df.schema[k] for k in keep] + [T.StructField("pc", T.ArrayType(T.DoubleType()))])
     ship_package(spark)

@@ -73,13 +73,17 @@ def _model(spark: SparkSession, data_dir: str, model_id: str) -> N.FlowModel:
 def align_model_features(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Clean rows with exactly the model's inputs, in its order; missing inputs fail with one error."""
     model = _model(spark, data_dir, model_id)
-    return FT.align_features(clean_table(spark, data_dir), model.inputs)
+    clean = clean_table(spark, data_dir)
+    N.require_inputs(clean, model)
+    return FT.align_features(clean, model.inputs)
 
 
 def apply_scaler(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Clean rows standardised with the model's stored means and scales."""
     model = _model(spark, data_dir, model_id)
-    clean = FT.align_features(clean_table(spark, data_dir), model.inputs)
+    clean = clean_table(spark, data_dir)
+    N.require_inputs(clean, model)
+    clean = FT.align_features(clean, model.inputs)
     return FT.apply_scaler(clean, model.inputs, model.mean, model.scale)
 
 

@@ -90,3 +90,14 @@ def test_training_learns_and_resumes_exactly(spark):
     assert [h["val_f1"] for h in resumed.history] == [h["val_f1"] for h in full.history]
     for key in full.model_params:
         assert np.array_equal(full.model_params[key], resumed.model_params[key])
+
+
+def test_unnamed_model_inputs_are_reported(spark, sf_dir):
+    params = read_table(spark, sf_dir, MODEL_PARAMS)
+    blanked = params.withColumn(
+        "feature", F.when((F.col("layer") == "scaler") & (F.col("unit") == 3), F.lit(None)).otherwise(F.col("feature"))
+    )
+    model = N.load_model(blanked, "mlp_cicids_r1")
+    clean = preparation.clean_table(spark, sf_dir)
+    with pytest.raises(ValueError, match="unnamed input at unit 3"):
+        N.score(spark, clean, model)
