@@ -94,15 +94,10 @@ def narrow_model_input(spark: SparkSession, data_dir: str, dataset: str = "cicid
     return FT.narrow_inputs(clean, features, f"dataset {dataset}")
 
 
-def _standardised(spark: SparkSession, data_dir: str, features) -> DataFrame:
-    clean = clean_table(spark, data_dir)
-    return FT.standardise_by_group(clean, FT.fit_scaler(clean, features), features)
-
-
 def fit_pca(spark: SparkSession, data_dir: str, k: int = PCA_COMPONENTS) -> DataFrame:
-    """Top principal components of each dataset's standardised clean features."""
+    """Top principal components of each dataset's standardised clean features (one pass)."""
     features = model_features(spark, data_dir)
-    return FT.fit_pca(spark, _standardised(spark, data_dir, features), features, k)
+    return FT.fit_pca(spark, clean_table(spark, data_dir), features, k)
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str, k: int = PCA_COMPONENTS) -> DataFrame:
