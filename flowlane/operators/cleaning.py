@@ -105,11 +105,6 @@ def all_finite(features: Sequence[str]) -> Column:
     return cond
 
 
-def clean_condition(features: Sequence[str], label: str = LABEL) -> Column:
-    """Predicate over converted columns: all features finite and label in {0, 1}."""
-    return F.coalesce(all_finite(features) & F.col(label).isin(0, 1), F.lit(False))
-
-
 def raw_clean_condition(raw: DataFrame, features: Sequence[str], label: str = LABEL) -> Column:
     """The clean predicate stated on raw columns.
 

@@ -94,11 +94,6 @@ def label_distribution(raw: DataFrame, features: Sequence[str], label: str = LAB
     return both.groupBy("dataset", "stage", label).agg(F.sum("_n").cast("bigint").alias("rows"))
 
 
-def clean_label_counts(clean: DataFrame, label: str = LABEL) -> DataFrame:
-    """Rows per (dataset, label) of an already clean table."""
-    return clean.groupBy("dataset", label).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def feature_dirt_report(
     raw: DataFrame, catalog_features: DataFrame, features: Sequence[str]
 ) -> DataFrame:

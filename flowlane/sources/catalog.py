@@ -69,11 +69,6 @@ def feature_columns(catalog: DataFrame) -> list[str]:
     return [r["column_name"] for r in rows]
 
 
-def label_column(catalog: DataFrame) -> str:
-    rows = catalog.where(F.col("role") == "label").select("column_name").collect()
-    return rows[0]["column_name"] if rows else LABEL
-
-
 def feature_positions(catalog: DataFrame) -> DataFrame:
     """(feature, position) for the catalog's features."""
     return catalog.where(F.col("role") == "feature").select(

@@ -81,15 +81,6 @@ def write_csv_per_dataset(df: DataFrame, path: str, delimiter: str = ",", header
     write_csv(clustered, path, delimiter, header, partition_by=["dataset"])
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",", header: bool = True
-) -> DataFrame:
-    """Read CSV with a given schema, delimiter and header flag; empty fields read as NULL."""
-    opts = csv_options(delimiter, header)
-    opts["enforceSchema"] = "true" if not header else "false"
-    return spark.read.options(**opts).schema(schema).csv(path)
-
-
 def read_csv_dataset_folders(
     spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",", header: bool = True
 ) -> DataFrame:
