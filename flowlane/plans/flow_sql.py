@@ -1,6 +1,6 @@
 """DuckDB expressions for the flow tables, used to state query results as SQL.
 
-The reference SQL constants beside each job are built from these pieces.
+The SQL constants beside each job, which state its result, are built from these pieces.
 They mirror the conversion rules of :mod:`flowlane.functions.casts`.
 """
 

@@ -1,4 +1,7 @@
-"""Cleaning rules on small hand-made rows (all values are text, as in raw exports)."""
+"""Cleaning rules on small hand-made rows (all values are text, as in raw exports).
+
+The rows below are made up for the test.
+"""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement gives the same rows as DuckDB running it."""
+"""Every job with an SQL statement of its result gives the same rows as DuckDB running it."""
 
 import pytest
 
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, sf_dir, module, name):
+def test_matches_sql_statement(spark, sf_dir, module, name):
     assert_same(getattr(module, name)(spark, sf_dir), sf_dir, getattr(module, name.upper() + "_SQL"))
 
 
@@ -39,5 +39,5 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, module, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, module, name):
     assert_same(getattr(module, name)(spark, odd_dir), odd_dir, getattr(module, name.upper() + "_SQL"))
