@@ -101,3 +101,19 @@ def test_unnamed_model_inputs_are_reported(spark, sf_dir):
     clean = preparation.clean_table(spark, sf_dir)
     with pytest.raises(ValueError, match="unnamed input at unit 3"):
         N.score(spark, clean, model)
+
+
+def test_state_averaging_with_many_shards(spark):
+    rng = np.random.default_rng(3)
+    n_params, n_stats, shards = 4, 2, 150
+    states = rng.normal(size=(shards, 3 * n_params + n_stats + 1))
+    rows = rng.integers(1, 50, size=shards)
+    df = spark.createDataFrame(
+        [(i, int(rows[i]), 1.0, 2, 3, states[i].tolist()) for i in range(shards)], TR.SHARD_SCHEMA
+    )
+    state, sums = TR.average_states(df, shards, n_params, n_stats)
+    want = (states * rows[:, None]).sum(axis=0) / rows.sum()
+    assert np.allclose(state["params"], want[:n_params])
+    assert np.allclose(state["stats"], want[3 * n_params : 3 * n_params + n_stats])
+    assert state["t"][0] == states[:, -1].max()
+    assert sums["rows"] == rows.sum() and sums["batches"] == 2 * shards
