@@ -25,6 +25,27 @@ RECOMMENDED_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 256 << 20
+
+
+def scale_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` (compressed Parquet on storage).
+
+    Shuffle partitions are chosen so each holds about ``target_partition_bytes``
+    of the largest shuffle (the clean rows, about the size of the input), so
+    sorts for windows and writes fit executor memory and spill rarely.
+    Adaptive execution then coalesces small partitions and splits skewed
+    join partitions at run time.
+    """
+    partitions = max(8, -(-int(input_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "flowlane", **conf: str) -> SparkSession:
     """Create (or return) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)

@@ -25,3 +25,12 @@ def test_zone_layout():
     assert z.raw == "s3a://bucket/flows/raw" and z.split == "s3a://bucket/flows/processed/split"
     assert z.converted("bot") == "s3a://bucket/flows/raw/parquet/bot.parquet"
     assert z.sample("bot") == "s3a://bucket/flows/raw/samples/bot_sample.csv"
+
+
+def test_scale_settings_grow_with_input():
+    from flowlane.session import scale_conf
+
+    small = scale_conf(10 << 20)
+    big = scale_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
