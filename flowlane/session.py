@@ -87,28 +87,37 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``flowlane`` importable in Python workers (once per Spark application).
 
     Python-side operators (Arrow batch mappers) run code from this package on
-    executors.  When the package is not installed there, a zip of it is
-    added with ``addPyFile``, Spark's standard way to ship Python code.
+    executors.  A zip of the package is written to the shared checkpoint
+    folder through Hadoop's FileSystem API and added with ``addPyFile``,
+    Spark's standard way to ship Python code.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    import io
     import zipfile
 
     import flowlane
 
     pkg_dir = os.path.dirname(os.path.abspath(flowlane.__file__))
     base = os.path.dirname(pkg_dir)
-    out_dir = tempfile.mkdtemp(prefix="flowlane-pyfiles-")
-    archive = os.path.join(out_dir, "flowlane.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(pkg_dir):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, names in os.walk(pkg_dir):
             if "__pycache__" in folder:
                 continue
-            for name in files:
+            for name in names:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(archive)
+    target = f"{scratch_path(spark, 'pyfiles')}/flowlane.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
