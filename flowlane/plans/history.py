@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlane.operators import history as H
 from flowlane.sources.tables import EPOCH_LOGS, RUN_CONFIGS, read_table

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.operators import network as N
 from flowlane.operators import splitting
-from flowlane.plans.preparation import clean_columns, clean_table, model_features, raw_flows, split_flows
+from flowlane.plans.preparation import clean_table, model_features, raw_flows, split_flows
 from flowlane.session import scratch_path
 from flowlane.sources import bundles, files
 from flowlane.sources import catalog as C
