@@ -32,3 +32,15 @@ def test_headerless_csv_uses_schema_order(spark):
     path = scratch_path(spark, "csv-noheader")
     files.write_csv(df, path, ";", False)
     assert files.read_export_csv(spark, path, df.schema, ";", False).collect() == df.collect()
+
+
+def test_clean_table_round_trips_through_csv_and_parquet(spark, small_dir):
+    from flowlane.plans import preparation, storage
+
+    want = sorted(preparation.clean_flows(spark, small_dir).collect())
+    via_csv = storage.write_flow_csv(spark, small_dir, delimiter=";")
+    via_parquet = storage.write_flow_parquet(spark, small_dir)
+    assert via_csv.columns == via_parquet.columns == preparation.clean_flows(spark, small_dir).columns
+    assert sorted(via_csv.collect()) == want
+    assert sorted(via_parquet.collect()) == want
+    assert dict(via_parquet.dtypes)["Label"] == "tinyint"
