@@ -73,3 +73,18 @@ def test_null_scores_are_ignored(spark):
     s = _scored(spark, [0, 1, 1], [0.1, None, 0.9])
     assert E.roc_auc(s, ["g"]).first().positives == 1
     assert F is not None
+
+
+def test_approximate_auc_is_within_tolerance_on_stored_scores(spark, sf_dir):
+    from flowlane.plans import evaluation
+
+    exact = {(r.model_id, r.target_dataset): r for r in evaluation.roc_auc_exact(spark, sf_dir).collect()}
+    approx = evaluation.approx_roc_auc(spark, sf_dir).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r.model_id, r.target_dataset)]
+        assert (r.positives, r.negatives) == (e.positives, e.negatives)
+        if e.roc_auc is None:
+            assert r.roc_auc_approx is None
+        else:
+            assert abs(r.roc_auc_approx - e.roc_auc) <= 0.005
