@@ -74,10 +74,10 @@ def write_token_files(
     """Encode every whole text, append ``end_id`` and write the ids in ascending order of ``doc_id``.
 
     Null and empty texts hold the end id only.  Null document ids come first;
-    rows with equal ids are ordered by text and all kept.
+    rows with equal ids are ordered by their text's hash and all kept.
     """
     kind = docs.schema[doc_id]
-    rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).repartitionByRange("doc", "text")
+    rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).repartitionByRange("doc", F.xxhash64("text"))
     schema = StructType.fromDDL(
         "shard int, first_token bigint, n_tokens bigint, lengths array<bigint>, ranked binary, control binary, data binary")
     schema = StructType([*schema.fields, StructField("docs", StructType.fromDDL("d array<int>")["d"].dataType)])
@@ -102,7 +102,7 @@ def write_token_files(
         if held:
             yield pa.RecordBatch.from_pylist([_block(held, ids, shard, first)], out)
 
-    map_batches(rows.sortWithinPartitions("doc", "text"), run, schema).write.parquet(path)
+    map_batches(rows.sortWithinPartitions("doc", F.xxhash64("text"), "text"), run, schema).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
