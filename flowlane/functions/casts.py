@@ -2,9 +2,9 @@
 
 Raw exports carry numbers as integers, doubles or text.  Conversion never
 fails: text that is not a number becomes NULL.  Text is trimmed of
-surrounding white space first.  The spellings ``NaN`` and ``Infinity`` /
-``inf`` (any case, optional sign) give the special double values; plain
-decimal and scientific notation give the nearest double.
+surrounding white space first.  ``NaN`` (any case, optional sign) gives the
+special double value; plain decimal and scientific notation give the nearest
+double.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 EDGE_SPACE_CHARS = " \t\n\r\f\u000b"
 
 NAN_WORDS = ["nan", "+nan", "-nan"]
-POS_INF_WORDS = ["inf", "+inf", "infinity", "+infinity"]
-NEG_INF_WORDS = ["-inf", "-infinity"]
 
 TINYINT_MIN = -128
 TINYINT_MAX = 127
@@ -38,8 +36,6 @@ def text_to_double(col: Column) -> Column:
     return (
         F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
         .when(word.isin(NAN_WORDS), F.lit(float("nan")))
-        .when(word.isin(POS_INF_WORDS), F.lit(float("inf")))
-        .when(word.isin(NEG_INF_WORDS), F.lit(float("-inf")))
     )
 
 

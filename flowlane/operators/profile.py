@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlane.functions.casts import is_finite, to_double, to_label
 from flowlane.functions.metrics import safe_ratio
@@ -100,27 +101,32 @@ def feature_dirt_report(
     """Per dataset and feature: NULL, unparsable and non-finite raw values.
 
     ``catalog_features`` holds (feature, position).  The counts come from one
-    grouped aggregate with three cheap counters per feature (partially
+    grouped aggregate with a counter for each fault that a column's type allows (partially
     combined on the map side) and are then unpivoted, so that every
     (dataset, feature) appears, zeros included.  Unpivoting the rows before
     aggregating would multiply the rows by the number of features.
     """
     require_columns(raw, ["dataset", *features])
     aggs = [F.count(F.lit(1)).alias("total_rows")]
+    counted = set()
     for i, f in enumerate(features):
-        value = to_double(F.col(f), raw.schema[f].dataType)
-        aggs += [
-            F.count_if(F.col(f).isNull()).alias(f"n{i}"),
-            F.count_if(F.col(f).isNotNull() & value.isNull()).alias(f"u{i}"),
-            F.count_if(value.isNotNull() & ~is_finite(value)).alias(f"x{i}"),
-        ]
+        kind = raw.schema[f].dataType
+        value = to_double(F.col(f), kind)
+        checks = {f"n{i}": F.col(f).isNull()}
+        if isinstance(kind, T.StringType):
+            checks[f"u{i}"] = F.col(f).isNotNull() & value.isNull()
+        if isinstance(kind, (T.StringType, T.FractionalType)):
+            checks[f"x{i}"] = value.isNotNull() & ~is_finite(value)
+        aggs += [F.count_if(found).alias(name) for name, found in checks.items()]
+        counted.update(checks)
+    count = lambda name: F.col(name) if name in counted else F.lit(0).cast("bigint")
     wide = raw.groupBy("dataset").agg(*aggs)
     entries = F.array(*[
         F.struct(
             F.lit(f).alias("feature"),
             F.col(f"n{i}").alias("null_rows"),
-            F.col(f"u{i}").alias("unparsable_rows"),
-            F.col(f"x{i}").alias("nonfinite_rows"),
+            count(f"u{i}").alias("unparsable_rows"),
+            count(f"x{i}").alias("nonfinite_rows"),
         )
         for i, f in enumerate(features)
     ])

@@ -13,16 +13,13 @@ every stratum into buckets (the hash order is preserved across buckets):
    ``strata x 2**bucket_bits`` rows, pre-aggregated on the map side;
 2. prefix-sum those counts per stratum into bucket offsets (a window over
    the small table);
-3. join the offsets back by (stratum, bucket) and rank within each bucket.
-
-A row's rank is its bucket offset plus its position inside the bucket, so
-the ranks of a stratum are exactly 1..n.  Without a limit the rows are
-shuffled once by (stratum, bucket), ranked inside buckets, and the bucket
-sizes are read from that same shuffle output, so the input is scanned once;
-adaptive execution broadcasts the small offset table back.  With a limit,
-buckets past it are dropped before sorting.  The
-result depends only on the row identities and the seed, never on file order
-or partitioning.
+3. rank rows within their bucket and add its offset.
+
+Splits and samples only need to know on which side of a limit a row's rank
+lies.  The bucket number tells that for all rows but those in the bucket where
+the limit falls, so only these few rows are shuffled and ranked; the limits,
+one row per stratum, are broadcast.  The result depends only on the row
+identities and the seed, never on file order or partitioning.
 """
 
 from __future__ import annotations
@@ -45,6 +42,8 @@ _ORDER = "_order_key"
 _BUCKET = "_bucket"
 _COUNT = "_bucket_rows"
 _OFFSET = "_bucket_offset"
+_TOTAL = "_stratum_rows"
+_NO_BUCKET = -(1 << 62)
 
 
 def seeded_order_key(seed: int, id_cols: Sequence[str]) -> Column:
@@ -52,56 +51,57 @@ def seeded_order_key(seed: int, id_cols: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(f"seed:{seed}"), *[F.col(c) for c in id_cols])
 
 
+def _keyed(df: DataFrame, id_cols: Sequence[str], seed: int, bucket_bits: int) -> DataFrame:
+    """Add the seeded sort key and its bucket; buckets are in the order of the keys."""
+    if not 0 <= bucket_bits <= 24:
+        raise ValueError("bucket_bits must lie in 0..24")
+    keyed = df.withColumn(_ORDER, seeded_order_key(seed, id_cols))
+    bucket = F.shiftright(F.col(_ORDER), 64 - bucket_bits) if bucket_bits else F.lit(0).cast("bigint")
+    return keyed.withColumn(_BUCKET, bucket)
+
+
+def _bucket_offsets(keyed: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Rows in all earlier buckets, for each stratum and bucket, with the stratum's size."""
+    counts = keyed.groupBy(*strata, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    stratum = Window.partitionBy(*strata)
+    before = stratum.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(
+        *strata, _BUCKET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET), F.sum(_COUNT).over(stratum).alias(_TOTAL))
+
+
 def rank_in_strata(
     df: DataFrame,
     strata: Sequence[str],
     id_cols: Sequence[str],
     seed: int = DEFAULT_SEED,
     rank_col: str = "class_rank",
-    total_col: str | None = None,
-    limit: int | None = None,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
-    """Add a 1-based seeded rank within each stratum (and optionally the stratum size).
+    """Add a 1-based seeded rank within each stratum.
 
-    With ``limit`` only rows ranked ``<= limit`` are returned; buckets wholly
-    past the limit are dropped by the join before any sorting happens.
     Rows with equal identity (exact copies) get distinct, adjacent ranks.
     """
-    if not 0 <= bucket_bits <= 24:
-        raise ValueError("bucket_bits must lie in 0..24")
     strata = list(strata)
-    keyed = df.withColumn(_ORDER, seeded_order_key(seed, id_cols))
-    bucket = F.shiftright(F.col(_ORDER), 64 - bucket_bits) if bucket_bits else F.lit(0).cast("bigint")
-    keyed = keyed.withColumn(_BUCKET, bucket)
-
-    before = Window.partitionBy(*strata).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = _keyed(df, id_cols, seed, bucket_bits)
     within = Window.partitionBy(*strata, _BUCKET).orderBy(_ORDER, *id_cols)
+    offsets = _bucket_offsets(keyed, strata).drop(_TOTAL)
+    ranked = keyed.join(offsets, [*strata, _BUCKET], "inner")
+    ranked = ranked.withColumn(rank_col, (F.col(_OFFSET) + F.row_number().over(within)).cast("bigint"))
+    return ranked.drop(_ORDER, _BUCKET, _OFFSET)
 
-    def offsets_of(counts: DataFrame) -> DataFrame:
-        return counts.select(
-            *strata,
-            _BUCKET,
-            F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET),
-            *([F.sum(_COUNT).over(Window.partitionBy(*strata)).alias(total_col)] if total_col else []),
-        )
 
-    if limit is None:
-        # Rank inside buckets first; bucket sizes come from the same shuffled
-        # rows (the exchange is reused), so the input is scanned once.
-        local = keyed.withColumn("_local_rank", F.row_number().over(within))
-        counts = local.groupBy(*strata, _BUCKET).agg(F.max("_local_rank").alias(_COUNT))
-        ranked = local.join(offsets_of(counts), [*strata, _BUCKET], "inner")
-        ranked = ranked.withColumn(rank_col, (F.col(_OFFSET) + F.col("_local_rank")).cast("bigint"))
-        return ranked.drop(_ORDER, _BUCKET, _OFFSET, "_local_rank")
+def _cut_buckets(keyed: DataFrame, strata: Sequence[str], limits: Sequence[Column]) -> DataFrame:
+    """Per stratum and limit i, the bucket ``_cut{i}`` that holds the rank ``limits[i]`` and ``_take{i}``, the rows it gives.
 
-    # With a limit, drop whole buckets past it before any sorting.
-    counts = keyed.groupBy(*strata, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
-    offsets = offsets_of(counts).where(F.col(_OFFSET) < F.lit(limit))
-    joined = keyed.join(offsets, [*strata, _BUCKET], "inner")
-    ranked = joined.withColumn(rank_col, (F.col(_OFFSET) + F.row_number().over(within)).cast("bigint"))
-    ranked = ranked.where(F.col(rank_col) <= F.lit(limit))
-    return ranked.drop(_ORDER, _BUCKET, _OFFSET)
+    Limits are expressions of the stratum's size.  Earlier buckets lie below
+    the limit as a whole, later ones above it.  One row per stratum.
+    """
+    offsets = _bucket_offsets(keyed, strata)
+    columns = []
+    for i, limit in enumerate(limits):
+        last = F.max(F.when(F.col(_OFFSET) < limit, F.struct(F.col(_BUCKET).alias("b"), (limit - F.col(_OFFSET)).alias("n"))))
+        columns += [F.coalesce(last["b"], F.lit(_NO_BUCKET)).alias(f"_cut{i}"), F.coalesce(last["n"], F.lit(0)).alias(f"_take{i}")]
+    return offsets.groupBy(*strata).agg(*columns)
 
 
 def validate_fractions(train: float, val: float) -> tuple[Decimal, Decimal]:
@@ -126,7 +126,7 @@ def cut_expressions(total: Column, train: float, val: float) -> tuple[Column, Co
 def class_sizes(clean: DataFrame, strata: Sequence[str] = ("dataset", LABEL)) -> DataFrame:
     """Every row with ``class_total``: the number of rows of its stratum."""
     sizes = clean.groupBy(*strata).agg(F.count(F.lit(1)).alias("class_total"))
-    return clean.join(sizes, list(strata), "inner")
+    return clean.join(F.broadcast(sizes), list(strata), "inner")  # one row per class
 
 
 def split_cut_points(
@@ -155,15 +155,28 @@ def assign_splits(
     Ranks up to floor(n*train) are train, up to floor(n*(train+val)) val, the
     rest test, so rounding remainders go to test.
     """
-    validate_fractions(train, val)
-    ranked = rank_in_strata(clean, strata, id_cols, seed, "_rank", "_total", bucket_bits=bucket_bits)
-    train_max, val_max = cut_expressions(F.col("_total"), train, val)
-    split = (
-        F.when(F.col("_rank") <= train_max, F.lit("train"))
-        .when(F.col("_rank") <= val_max, F.lit("val"))
-        .otherwise(F.lit("test"))
-    )
-    return ranked.withColumn("split", split).drop("_rank", "_total")
+    strata = list(strata)
+    keyed = _keyed(clean, id_cols, seed, bucket_bits)
+    cuts = F.broadcast(_cut_buckets(keyed, strata, cut_expressions(F.col(_TOTAL), train, val)))
+    rows = keyed.join(cuts, strata, "inner")
+    bucket = F.col(_BUCKET)
+    at_cut = (bucket == F.col("_cut0")) | (bucket == F.col("_cut1"))
+
+    def split(rank: Column) -> Column:
+        below = [(bucket < F.col(f"_cut{i}")) | (bucket == F.col(f"_cut{i}")) & (rank <= F.col(f"_take{i}")) for i in (0, 1)]
+        return F.when(below[0], F.lit("train")).when(below[1], F.lit("val")).otherwise(F.lit("test"))
+
+    place = F.row_number().over(Window.partitionBy(*strata, _BUCKET).orderBy(_ORDER, *id_cols))
+    clear = rows.where(~at_cut).withColumn("split", split(F.lit(0)))
+    near = rows.where(at_cut).withColumn("_place", place).withColumn("split", split(F.col("_place")))
+    return clear.select(*clean.columns, "split").unionByName(near.select(*clean.columns, "split"))
+
+
+def split_sizes(cut_points: DataFrame, label: str = LABEL) -> DataFrame:
+    """Rows per dataset, split and label that the cut points give."""
+    sizes = (F.col("train_max"), F.col("val_max") - F.col("train_max"), F.col("class_total") - F.col("val_max"))
+    cells = F.array(*[F.struct(F.lit(s).alias("split"), n.alias("rows")) for s, n in zip(SPLITS, sizes)])
+    return cut_points.select("dataset", label, F.inline(cells))
 
 
 def extract_split(split_df: DataFrame, dataset: str, split: str, columns: Sequence[str]) -> DataFrame:
@@ -186,7 +199,11 @@ def split_audit(split_df: DataFrame, datasets: DataFrame, label: str = LABEL) ->
 
     ``datasets`` holds the dataset keys to report (one row each).
     """
-    counts = split_df.groupBy("dataset", "split", label).agg(F.count(F.lit(1)).alias("rows"))
+    return audit_sizes(split_df.groupBy("dataset", "split", label).agg(F.count(F.lit(1)).alias("rows")), datasets, label)
+
+
+def audit_sizes(counts: DataFrame, datasets: DataFrame, label: str = LABEL) -> DataFrame:
+    """Like :func:`split_audit`, from rows per dataset, split and label."""
     cells = _split_cells(datasets, label).join(counts, ["dataset", "split", label], "left").fillna(0, ["rows"])
     per_split = Window.partitionBy("dataset", "split")
     return cells.select(
@@ -196,12 +213,12 @@ def split_audit(split_df: DataFrame, datasets: DataFrame, label: str = LABEL) ->
     )
 
 
-def class_weights_from_counts(train_counts: DataFrame, label: str = LABEL) -> DataFrame:
-    """Balanced weights n / (2 * n_c) from per-(dataset, label) train counts.
+def class_weights(train_counts: DataFrame, datasets: DataFrame, label: str = LABEL) -> DataFrame:
+    """Balanced weights n / (2 * n_c) from per-(dataset, label) train counts, for the listed ``datasets``.
 
     Fails naming every dataset whose training rows lack a class.
     """
-    per_dataset = train_counts.groupBy("dataset").agg(
+    per_dataset = datasets.select("dataset").join(train_counts, "dataset", "left").groupBy("dataset").agg(
         F.sum(F.when(F.col(label) == 0, F.col("rows")).otherwise(0)).alias("n0"),
         F.sum(F.when(F.col(label) == 1, F.col("rows")).otherwise(0)).alias("n1"),
     )
@@ -221,14 +238,10 @@ def class_weights_from_counts(train_counts: DataFrame, label: str = LABEL) -> Da
     )
 
 
-def class_weights(split_df: DataFrame, label: str = LABEL) -> DataFrame:
-    """Balanced class weights from the train rows of a split table."""
-    counts = split_df.where(F.col("split") == "train").groupBy("dataset", label).agg(F.count(F.lit(1)).alias("rows"))
-    return class_weights_from_counts(counts, label)
-
-
-def split_leakage_audit(split_df: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
-    """Per dataset: train rows, test rows and distinct (features, label) vectors found in both.
+def split_leakage_audit(
+    split_df: DataFrame, datasets: DataFrame, features: Sequence[str], label: str = LABEL
+) -> DataFrame:
+    """Per listed dataset: train rows, test rows and distinct (features, label) vectors found in both.
 
     Grouping by the full vector is exact; partial aggregation on the map side
     collapses repeated vectors before the shuffle.
@@ -242,11 +255,12 @@ def split_leakage_audit(split_df: DataFrame, features: Sequence[str], label: str
             F.count_if(F.col("split") == "test").alias("n_test"),
         )
     )
-    return per_vector.groupBy("dataset").agg(
+    found = per_vector.groupBy("dataset").agg(
         F.sum("n_train").cast("bigint").alias("train_rows"),
         F.sum("n_test").cast("bigint").alias("test_rows"),
         F.count_if((F.col("n_train") > 0) & (F.col("n_test") > 0)).cast("bigint").alias("shared_vectors"),
     )
+    return datasets.select("dataset").join(found, "dataset", "left").fillna(0)
 
 
 def fixed_size_sample(
@@ -259,13 +273,18 @@ def fixed_size_sample(
 ) -> DataFrame:
     """Exactly min(size, n) rows per stratum, uniform without replacement, repeatable.
 
-    The rows with the ``size`` smallest seeded hashes are kept; only buckets
-    that can hold such rows are sorted.  Columns and values are unchanged.
+    The rows with the ``size`` smallest seeded hashes are kept; rows of
+    later buckets are dropped while the table is scanned.  Columns and values are unchanged.
     """
     if size < 0:
         raise ValueError("sample size must not be negative")
-    ranked = rank_in_strata(raw, strata, id_cols, seed, "_sample_rank", limit=size, bucket_bits=bucket_bits)
-    return ranked.select(*raw.columns)
+    strata = list(strata)
+    keyed = _keyed(raw, id_cols, seed, bucket_bits)
+    cuts = F.broadcast(_cut_buckets(keyed, strata, [F.lit(size).cast("bigint")]))
+    likely = keyed.join(cuts, strata, "inner").where(F.col(_BUCKET) <= F.col("_cut0"))
+    place = F.row_number().over(Window.partitionBy(*strata, _BUCKET).orderBy(_ORDER, *id_cols))
+    kept = likely.withColumn("_place", place).where((F.col(_BUCKET) < F.col("_cut0")) | (F.col("_place") <= F.col("_take0")))
+    return kept.select(*raw.columns)
 
 
 def assign_row_ids(raw: DataFrame) -> DataFrame:
@@ -278,6 +297,6 @@ def assign_row_ids(raw: DataFrame) -> DataFrame:
     meta = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = meta.select("_file").distinct()
     files = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_file_no"))
-    with_ids = meta.join(files, "_file", "inner")
+    with_ids = meta.join(F.broadcast(files), "_file", "inner")
     row_id = F.shiftleft(F.col("_file_no").cast("bigint"), 36) + F.col("_row")
     return with_ids.select(row_id.alias("row_id"), *raw.columns)

@@ -315,10 +315,10 @@ def present_datasets(raw: DataFrame) -> DataFrame:
     return raw.select("dataset").distinct()
 
 
-def split_audit(spark: SparkSession, data_dir: str, seed: int = splitting.DEFAULT_SEED) -> DataFrame:
+def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per dataset, split and label of the stratified split, with split totals."""
-    assigned = split_flows(spark, data_dir, seed=seed).select("dataset", "Label", "split")
-    return splitting.split_audit(assigned, present_datasets(raw_flows(spark, data_dir)))
+    sizes = splitting.split_sizes(split_cut_points(spark, data_dir))
+    return splitting.audit_sizes(sizes, present_datasets(raw_flows(spark, data_dir)))
 
 
 CLASS_WEIGHTS_SQL = (
@@ -329,16 +329,17 @@ CLASS_WEIGHTS_SQL = (
 )
 
 
-def class_weights(spark: SparkSession, data_dir: str, seed: int = splitting.DEFAULT_SEED) -> DataFrame:
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights n / (2 n_c) from each dataset's train split."""
-    assigned = split_flows(spark, data_dir, seed=seed).select("dataset", "Label", "split")
-    return splitting.class_weights(assigned)
+    train = splitting.split_sizes(split_cut_points(spark, data_dir)).where(F.col("split") == "train")
+    return splitting.class_weights(train, present_datasets(raw_flows(spark, data_dir)))
 
 
 def split_leakage_audit(spark: SparkSession, data_dir: str, seed: int = splitting.DEFAULT_SEED) -> DataFrame:
     """Distinct clean vectors present in both train and test, per dataset."""
     features = model_features(spark, data_dir)
-    return splitting.split_leakage_audit(split_flows(spark, data_dir, seed=seed), features)
+    return splitting.split_leakage_audit(
+        split_flows(spark, data_dir, seed=seed), present_datasets(raw_flows(spark, data_dir)), features)
 
 
 def fixed_size_sample(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlane.operators import splitting
 from flowlane.plans.preparation import clean_table, model_features, raw_flows, split_flows
@@ -44,7 +45,7 @@ def write_flow_csv(
     """Write the clean table as CSV with a header, one folder per dataset; return it read back."""
     clean, schema = _clean_out(spark, data_dir)
     out = output_dir or scratch_path(spark, "clean-csv")
-    files.write_csv(clean, out, delimiter, True, partition_by=["dataset"])
+    files.write_csv(clean.select(*schema.fieldNames()), out, delimiter, True, partition_by=["dataset"])
     return files.read_csv_dataset_folders(spark, out, schema, delimiter, True)
 
 
@@ -89,7 +90,7 @@ def scan_split_table(
     if split not in splitting.SPLITS:
         raise ValueError(f"unknown split: {split!r}")
     schema = C.clean_schema(features)
-    full = schema.add("split", "string")
+    full = T.StructType([*schema.fields, T.StructField("split", T.StringType())])
     df = spark.read.schema(full).parquet(split_dir).where(F.col("split") == split)
     if alias != "all":
         df = df.where(F.col("dataset") == alias)
@@ -141,10 +142,13 @@ def object_store_tables(spark: SparkSession, data_dir: str, base_uri: str | None
     zones = Zones.under(base_uri or scratch_path(spark, "zones"))
     raw = raw_flows(spark, data_dir)
     features = model_features(spark, data_dir)
-    files.write_partitioned_parquet(raw, f"{zones.raw}/parquet", ["dataset"])
+    files.write_csv(raw, f"{zones.raw}/csv", partition_by=["dataset"])
+    exported = files.read_csv_dataset_folders(spark, f"{zones.raw}/csv", raw.schema)
+    files.write_partitioned_parquet(exported, f"{zones.raw}/parquet", ["dataset"])
     files.write_partitioned_parquet(clean_table(spark, data_dir), zones.clean, ["dataset"])
     write_split_table(spark, data_dir, zones.split)
     reads = [
+        ("raw", exported),
         ("converted", spark.read.schema(raw.schema).parquet(f"{zones.raw}/parquet")),
         ("clean", files.read_partitioned_parquet(spark, zones.clean, C.clean_schema(features))),
         ("split", spark.read.parquet(zones.split)),

@@ -60,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, created locally only if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="flowlane-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -75,8 +77,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark)
     path = f"{root}/flowlane/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)
+    parent = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).getParent()
+    parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(parent)
     return path
 
 

@@ -53,7 +53,7 @@ def read_partitioned_parquet(spark: SparkSession, path: str, schema: T.StructTyp
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def csv_options(delimiter: str = ",", header: bool = True) -> dict[str, str]:
+def csv_options(delimiter: str = ",", header: bool = True, multiline: bool = True) -> dict[str, str]:
     return {
         "sep": delimiter,
         "header": str(bool(header)).lower(),
@@ -63,15 +63,17 @@ def csv_options(delimiter: str = ",", header: bool = True) -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "escape": '"',
-        "multiLine": "true",
+        "multiLine": str(bool(multiline)).lower(),
         "mode": "FAILFAST",
     }
 
 
 def write_csv(df: DataFrame, path: str, delimiter: str = ",", header: bool = True, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite").options(**csv_options(delimiter, header))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    """Write CSV files; folders ``by_{column}=...`` divide them, and the column stays in the files."""
+    folders = {f"by_{c}": F.col(c) for c in partition_by}
+    writer = df.withColumns(folders).write.mode("overwrite").options(**csv_options(delimiter, header))
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.csv(path)
 
 
@@ -84,9 +86,12 @@ def write_csv_per_dataset(df: DataFrame, path: str, delimiter: str = ",", header
 def read_csv_dataset_folders(
     spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",", header: bool = True
 ) -> DataFrame:
-    """Read a CSV table written by :func:`write_csv_per_dataset` (``dataset=`` folders)."""
-    data_schema = T.StructType([f for f in schema.fields if f.name != "dataset"] + [T.StructField("dataset", T.StringType())])
-    opts = csv_options(delimiter, header)
+    """Read a CSV table written by :func:`write_csv_per_dataset` or :func:`write_csv` by dataset.
+
+    Its texts hold no line breaks, so large files are read in parts.
+    """
+    data_schema = T.StructType([*schema.fields, T.StructField("by_dataset", T.StringType())])
+    opts = csv_options(delimiter, header, multiline=False)
     df = spark.read.options(**opts).schema(data_schema).csv(path)
     return df.select(*schema.fieldNames())
 
@@ -112,8 +117,7 @@ def read_export_csv(
     columns are taken in schema order.  Empty fields read as NULL.  Keep
     ``multiline`` off for large exports: it makes each file a single task.
     """
-    opts = csv_options(delimiter, header)
-    opts["multiLine"] = str(bool(multiline)).lower()
+    opts = csv_options(delimiter, header, multiline)
     if header:
         text = spark.read.options(**opts).option("inferSchema", "false").csv(path)
         missing = [f.name for f in schema.fields if f.name not in text.columns]

@@ -60,7 +60,7 @@ def test_feature_conversion_of_text_and_numbers(spark):
     assert vals[:2] == [7.0, 91.126]
     assert vals[2] is None and vals[3] is None and vals[5] is None
     assert vals[4] != vals[4]
-    assert vals[6] == 1000.0 and vals[7] == float("inf") and vals[8] == float("-inf")
+    assert vals[6] == 1000.0 and vals[7] is None and vals[8] is None
     assert all(r.i == 7.0 and r.x == 1.5 and r.Label == "0" for r in rows)
 
 
@@ -74,7 +74,7 @@ def test_incomplete_and_nonfinite_filters(spark):
     raw = _raw(spark)
     incomplete = {r.flow_id for r in cleaning.drop_incomplete_rows(raw, ["a", "b"]).collect()}
     nonfinite = {r.flow_id for r in cleaning.drop_nonfinite_rows(raw, ["a", "b"]).collect()}
-    assert incomplete == {1, 2, 3, 4, 5, 8, 9, 10}
+    assert incomplete == {1, 2, 3, 4, 5, 8, 10}
     assert nonfinite == {1, 2, 3, 4, 5, 10, 11, 12}
 
 
@@ -102,6 +102,5 @@ def test_feature_dirt_counts(spark):
     catalog = spark.createDataFrame([("a", 0), ("b", 1)], "feature string, position int")
     rep = {r.feature: r for r in profile.feature_dirt_report(_raw(spark), catalog, ["a", "b"]).collect()}
     assert (rep["a"].null_rows, rep["a"].unparsable_rows, rep["a"].nonfinite_rows) == (1, 1, 1)
-    assert (rep["b"].null_rows, rep["b"].unparsable_rows, rep["b"].nonfinite_rows) == (0, 0, 1)
+    assert (rep["b"].null_rows, rep["b"].unparsable_rows, rep["b"].nonfinite_rows) == (0, 1, 0)
     assert rep["a"].total_rows == 12 and rep["b"].position == 1
-    assert F is not None

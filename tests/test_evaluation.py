@@ -72,7 +72,6 @@ def test_auc_matches_pair_counting_with_ties_and_extremes(spark, seed):
 def test_null_scores_are_ignored(spark):
     s = _scored(spark, [0, 1, 1], [0.1, None, 0.9])
     assert E.roc_auc(s, ["g"]).first().positives == 1
-    assert F is not None
 
 
 def test_approximate_auc_is_within_tolerance_on_stored_scores(spark, sf_dir):

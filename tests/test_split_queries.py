@@ -48,4 +48,3 @@ def test_explained_variance_matches_numpy(spark, small_dir):
         s = (x - x.mean(axis=0)) / np.where(x.min(axis=0) == x.max(axis=0), 1.0, sd)
         vals = np.sort(np.clip(np.linalg.eigvalsh(np.cov(s, rowvar=False, bias=True)), 0, None))[::-1]
         assert got[ds] == pytest.approx(vals[:20].sum() / vals.sum(), abs=1e-9)
-    assert isinstance(clean, pd.DataFrame)

@@ -77,19 +77,30 @@ def test_fixed_size_sample_is_exact_and_repeatable(spark):
     assert small.count() == 1000
 
 
-def test_class_weights_fail_when_a_class_is_missing(spark):
-    df = spark.createDataFrame([(1, "d", 1, "train")], "flow_id bigint, dataset string, Label int, split string")
-    with pytest.raises(ValueError, match="d"):
-        splitting.class_weights(df)
+def test_class_weights_fail_when_a_class_or_a_whole_dataset_is_missing(spark):
+    counts = spark.createDataFrame([("d", 1, 7), ("e", 0, 5), ("e", 1, 5)], "dataset string, Label int, rows bigint")
+    datasets = spark.createDataFrame([("d",), ("e",), ("empty",)], "dataset string")
+    with pytest.raises(ValueError, match="d, empty"):
+        splitting.class_weights(counts, datasets)
 
 
 def test_class_weights_are_balanced(spark):
-    df = spark.createDataFrame([(i, "d", 0 if i < 6 else 1, "train") for i in range(10)],
-                               "flow_id bigint, dataset string, Label int, split string")
-    w = {r.Label: r.class_weight for r in splitting.class_weights(df).collect()}
+    counts = spark.createDataFrame([("d", 0, 6), ("d", 1, 4)], "dataset string, Label int, rows bigint")
+    w = {r.Label: r.class_weight for r in splitting.class_weights(counts, counts.select("dataset").distinct()).collect()}
     assert w == pytest.approx({0: 10 / 12, 1: 10 / 8})
 
 
+def test_splits_follow_the_seeded_rank_even_among_copies(spark):
+    df = spark.createDataFrame([(i // 3, "d", i % 2) for i in range(600)], "flow_id bigint, dataset string, Label int")
+    for bits in (0, 3, 16):
+        got = splitting.assign_splits(df, bucket_bits=bits).groupBy("Label", "split").count().collect()
+        assert {(r.Label, r.split): r["count"] for r in got} == {
+            (c, s): n for c in (0, 1) for s, n in (("train", 180), ("val", 45), ("test", 75))}
+    ranked = splitting.rank_in_strata(df, ["dataset", "Label"], ["flow_id", "dataset"])
+    train = splitting.assign_splits(df).where("split = 'train'").select("flow_id", "Label")
+    assert sorted(train.collect()) == sorted(ranked.where("class_rank <= 180").select("flow_id", "Label").collect())
+
+
 def test_row_ids_are_unique_and_stable(spark, small_dir):
     from flowlane.plans import preparation
 
