@@ -140,13 +140,13 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     fall into the same class or the next one.
     """
     size_class = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent + 1e-9)))
-    postings = sets.select("id", size_class.alias("size"), F.explode("prefix").alias("token"))
-    path = scratch_path(sets.sparkSession, "prefix-tokens")
-    leaders = postings.groupBy("token", "size").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    leaders.write.parquet(path)
-    leaders = sets.sparkSession.read.parquet(path)
-    shared = leaders.where("leader <> last").select("token", "size", "leader")
-    within = postings.join(shared, ["token", "size"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    postings = sets.select("id", size_class.cast("int").alias("size"), F.explode("prefix").alias("token"))
+    common = postings.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("token")
+    path = scratch_path(sets.sparkSession, "common-tokens")
+    postings.join(common, "token", "left_semi").write.parquet(path)
+    postings = sets.sparkSession.read.parquet(path)
+    leaders = postings.groupBy("token", "size").agg(F.min("id").alias("leader"))
+    within = postings.join(leaders, ["token", "size"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
     larger = leaders.select("token", (F.col("size") - 1).alias("size"), F.col("leader").alias("next"))
     across = leaders.join(larger, ["token", "size"]).select(F.col("leader").alias("a"), F.col("next").alias("b"))
     return connected_components(within.unionByName(across)).withColumnRenamed("component", "cell")
