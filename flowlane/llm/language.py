@@ -26,6 +26,8 @@ ORDER = 4
 SAMPLE_TEXTS = 400
 SAMPLE_TEXT_CHARS = 50_000
 UNKNOWN = "und"
+#: Text scored at once; each byte takes about 80 bytes of temporary arrays.
+SCORED_BYTES = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS: list[np.ndarray] = []
@@ -230,7 +232,7 @@ def name_languages(docs: DataFrame, languages: Languages, text: str = "text") ->
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
-        found = [x for _, piece in text_pieces(batch[text]) for x in shared.value.name(piece.to_pylist())]
+        found = [x for _, piece in text_pieces(batch[text], SCORED_BYTES) for x in shared.value.name(piece.to_pylist())]
         columns = list(zip(*found)) or [()] * 3
         return [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))]
 
