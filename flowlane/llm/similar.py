@@ -3,8 +3,9 @@
 Two sets with a Jaccard similarity of at least t share a token among the
 rarest ``n - ceil(t n) + 1`` of each, and at least k tokens among the rarest
 ``n - ceil(t n) + k``.  Spark brings together the documents that share such a
-prefix token and are close enough in size; each such set of documents is then
-joined in one task.  There every document chooses how far to lengthen its
+prefix token and are close enough in size, divides them by longer prefixes
+that must share more tokens, and joins each remaining set of documents in one
+task.  There every document chooses how far to lengthen its
 prefix: longer ones cost more look-ups, but demand more common tokens before
 two whole sets are compared.
 
@@ -33,7 +34,9 @@ SLOTS, SLOT_BLOCK = 1 << 22, 1 << 16
 #: How many more prefix tokens, and common ones, a document may ask for.
 EXTRA_MATCHES = (0, 1, 3, 7, 15)
 #: Shingles that one task joins; larger sets of candidates are joined block by block.
-TASK_SHINGLES = 8_000_000
+TASK_SHINGLES = 2_000_000
+#: Prefix tokens of one set of candidates that are compared in one task; a larger set is not divided.
+TASK_PREFIX_TOKENS = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -120,7 +123,7 @@ def join_sets(sets: list[np.ndarray], percent: int, block: np.ndarray | None = N
         if block is not None:
             fits &= block[other] != block[i]
         other, common = np.unique(other[fits], return_counts=True)
-        other = other[common >= np.minimum(extra[i] + 1, n[i])]
+        other = other[common >= min(extra[i] + 1, _least_common(n[i], percent))]
         marked[token[first[i]: first[i] + n[i]]] = True
         while len(other := other[groups.of[other] != groups.of[i]]):
             part, other = other[:64], other[64:]
@@ -133,6 +136,59 @@ def join_sets(sets: list[np.ndarray], percent: int, block: np.ndarray | None = N
     return groups.of
 
 
+def share_prefixes(prefixes: list[np.ndarray], n: np.ndarray, percent: int) -> np.ndarray:
+    """Group of each document, where those are joined whose longest prefixes share enough tokens to be similar."""
+    groups = Groups(len(prefixes))
+    size = np.array([len(p) for p in prefixes])
+    _, token, df = np.unique(np.concatenate(prefixes), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(prefixes)), size)
+    common = np.flatnonzero(df[token] > 1)
+    token, owner = token[common], owner[common]
+    first = np.searchsorted(owner, np.arange(len(prefixes) + 1))
+    listed = np.argsort(token, kind="stable")
+    begins = np.searchsorted(token[listed], np.arange(len(df) + 1))
+    needed = np.minimum(EXTRA_MATCHES[-1] + 1, _least_common(n, percent))
+    for i in range(len(prefixes)):
+        own = token[first[i]: first[i + 1]]
+        if len(own) < needed[i]:
+            continue
+        other = owner[np.concatenate([listed[a:b] for a, b in zip(begins[own].tolist(), begins[own + 1].tolist())])]
+        other, shared = np.unique(other[(n[other] <= n[i]) & (100 * n[other] >= percent * n[i])], return_counts=True)
+        other = other[(shared >= needed[i]) & (groups.of[other] != groups.of[i])]
+        if len(other):
+            groups.join(i, other)
+    return groups.of
+
+
+def _narrowed(cells: DataFrame, percent: int) -> DataFrame:
+    """Divide sets of candidates (id, n, cell, prefix) by longer prefixes with more common tokens; lone documents go."""
+    total = cells.groupBy("cell").agg(F.sum(F.size("prefix")).alias("tokens"))
+    sized = cells.join(total, "cell")
+    large = F.col("tokens") > TASK_PREFIX_TOKENS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def divide() -> pa.RecordBatch:
+            ids, n, prefixes = (list(x) for x in zip(*held))
+            ids, of = np.array(ids, np.int64), share_prefixes(prefixes, np.array(n), percent)
+            kept = np.bincount(of, minlength=len(of))[of] > 1
+            return pa.RecordBatch.from_pydict({"id": ids[kept], "n": np.array(n, np.int64)[kept], "cell": ids[of][kept]})
+
+        held, size, last = [], 0, None
+        for batch in batches:
+            for name, n, cell, prefix in zip(*(batch[c].to_pylist() for c in ("id", "n", "cell")), batch["prefix"]):
+                if cell != last and size > TASK_PREFIX_TOKENS // 32:
+                    yield divide()
+                    held, size = [], 0
+                last = cell
+                held.append((name, n, prefix.values.to_numpy()))
+                size += len(held[-1][2])
+        if held:
+            yield divide()
+
+    small = sized.where(~large).select("id", "n", "cell", "prefix").repartition("cell").sortWithinPartitions("cell")
+    return map_batches(small, run, "id bigint, n bigint, cell bigint").unionByName(sized.where(large).select("id", "n", "cell"))
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Sets of documents (id, cell) outside which no document has a similar one.
 
@@ -140,7 +196,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     fall into the same class or the next one.
     """
     size_class = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent + 1e-9)))
-    postings = sets.select("id", size_class.cast("int").alias("size"), F.explode("prefix").alias("token"))
+    rarest = F.slice("prefix", F.lit(1), F.expr(f"int(n - (n * {percent} + 99) div 100 + 1)"))
+    postings = sets.select("id", size_class.cast("int").alias("size"), F.explode(rarest).alias("token"))
     common = postings.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("token")
     path = scratch_path(sets.sparkSession, "common-tokens")
     postings.join(common, "token", "left_semi").write.parquet(path)
@@ -176,7 +233,7 @@ def similar_documents(
             sizes.append(n)
             with np.errstate(over="ignore"):
                 keys.append(mix(tokens).sum(dtype=np.uint64).tobytes() + mix(tokens + np.uint64(1)).sum(dtype=np.uint64).tobytes())
-            k = n - _least_common(n, percent) + 1 if n else 0
+            k = n - _least_common(n, percent) + 1 + EXTRA_MATCHES[-1] if n else 0
             rare = np.lexsort((tokens, counts.value[_slot(tokens)]))[:k]
             prefixes.append(tokens[rare].view(np.int64))
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
@@ -192,7 +249,7 @@ def similar_documents(
         "n", "key", "s.*").write.parquet(path)
     sets = spark.read.parquet(path)
 
-    cells = _candidates(sets, percent).join(sets.select("id", "n"), "id")
+    cells = _narrowed(_candidates(sets, percent).join(sets.select("id", "n", "prefix"), "id"), percent)
     path = scratch_path(spark, "candidates")
     cells.write.parquet(path)
     cells = spark.read.parquet(path)
