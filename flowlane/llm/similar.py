@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlane.llm.arrow import map_batches, text_pieces, with_columns
@@ -37,6 +37,8 @@ EXTRA_MATCHES = (0, 1, 3, 7, 15)
 TASK_SHINGLES = 2_000_000
 #: Prefix tokens of one set of candidates that are compared in one task; a larger set is not divided.
 TASK_PREFIX_TOKENS = 4_000_000
+#: Bits of the map that tells which documents have a candidate: 16 MB, whatever the number of documents.
+ID_BITS = 1 << 27
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -51,6 +53,15 @@ def _slot(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(42)).astype(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """A block of counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def _unpacked(block: bytes) -> np.ndarray:
+    return np.frombuffer(block, f"u{len(block) // SLOT_BLOCK}").astype(np.uint64)
+
+
 def count_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
     """Number of shingles in each slot, over all documents."""
 
@@ -62,21 +73,21 @@ def count_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
                 counts += np.bincount(_slot(found), minlength=SLOTS).astype(np.uint32)
         blocks = counts.reshape(-1, SLOT_BLOCK)
         for i in np.flatnonzero(blocks.any(1)).tolist():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": pa.array([blocks[i].tobytes()])})
+            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": pa.array([_packed(blocks[i])])})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-                sums[i] = sums.get(i, 0) + np.frombuffer(counts.as_py(), np.uint32)
+                sums[i] = sums.get(i, np.uint64(0)) + _unpacked(counts.as_py())
         for i, counts in sums.items():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": pa.array([counts.astype(np.uint32).tobytes()])})
+            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": pa.array([_packed(counts)])})
 
     partial = map_batches(docs.select(text), count, "block int, counts binary")
-    total = np.zeros((SLOTS // SLOT_BLOCK, SLOT_BLOCK), np.uint32)
-    for row in map_batches(partial.repartition("block"), add, "block int, counts binary").collect():  # 16 MB in all
-        total[row.block] = np.frombuffer(row.counts, np.uint32)
-    return total.ravel()
+    total = np.zeros((SLOTS // SLOT_BLOCK, SLOT_BLOCK), np.uint64)
+    for row in map_batches(partial.repartition("block"), add, "block int, counts binary").collect():  # 32 MB at most
+        total[row.block] = _unpacked(row.counts)
+    return total.ravel().astype(np.min_scalar_type(total.max()))
 
 
 def _least_common(n: np.ndarray | int, percent: int):
@@ -209,6 +220,20 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(within.unionByName(across)).withColumnRenamed("component", "cell")
 
 
+def _likely_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in ``ids``, and the few that share a bit with one; spares the texts of all others a shuffle."""
+
+    def bit(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(ID_BITS))
+
+    marked = ids.select(F.bitmap_bucket_number(bit("id")).alias("part"), F.bitmap_bit_position(bit("id")).alias("bit"))
+    maps = marked.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    place = F.bitmap_bit_position(bit("id"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(bit("id")) == F.col("part")) & is_set, "left_semi")
+
+
 def similar_documents(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
     task_shingles: int = TASK_SHINGLES,
@@ -257,7 +282,7 @@ def similar_documents(
     dealt = cells.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).select(
         "id", "cell", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         F.col("id").alias("set"), "cell", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    texts = dealt.join(rows, F.col("set") == F.col("id")).select("set", "cell", "block", "low", "high", "text")
+    texts = dealt.join(_likely_in(rows, cells), F.col("set") == F.col("id")).select("set", "cell", "block", "low", "high", "text")
     links = map_batches(texts.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high"),
                         _join_cells(width, percent, task_shingles), "a bigint, b bigint")
     joined = connected_components(links)
