@@ -37,8 +37,8 @@ EXTRA_MATCHES = (0, 1, 3, 7, 15)
 TASK_SHINGLES = 2_000_000
 #: Prefix tokens of one set of candidates that are compared in one task; a larger set is not divided.
 TASK_PREFIX_TOKENS = 4_000_000
-#: Bits of the map that tells which documents have a candidate: 16 MB, whatever the number of documents.
-ID_BITS = 1 << 27
+#: Bits of the maps that tell which rows a join can match: 16 MB, whatever the number of rows.
+MAP_BITS = 1 << 27
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -200,6 +200,17 @@ def _narrowed(cells: DataFrame, percent: int) -> DataFrame:
     return map_batches(small, run, "id bigint, n bigint, cell bigint").unionByName(sized.where(large).select("id", "n", "cell"))
 
 
+def _likely_in(rows: DataFrame, wanted: DataFrame, key: str = "id") -> DataFrame:
+    """The rows whose key is in ``wanted``, and the few that share a bit with one; spares all others a shuffle."""
+    bit = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
+    marked = wanted.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("bit"))
+    maps = marked.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(bit) == F.col("part")) & is_set, "left_semi")
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Sets of documents (id, cell) outside which no document has a similar one.
 
@@ -209,9 +220,11 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     size_class = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent + 1e-9)))
     rarest = F.slice("prefix", F.lit(1), F.expr(f"int(n - (n * {percent} + 99) div 100 + 1)"))
     postings = sets.select("id", size_class.cast("int").alias("size"), F.explode(rarest).alias("token"))
-    common = postings.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("token")
+    path = scratch_path(sets.sparkSession, "tokens-of-several")
+    postings.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token").write.parquet(path)
+    common = sets.sparkSession.read.parquet(path)
     path = scratch_path(sets.sparkSession, "common-tokens")
-    postings.join(common, "token", "left_semi").write.parquet(path)
+    _likely_in(postings, common, "token").join(common, "token", "left_semi").write.parquet(path)
     postings = sets.sparkSession.read.parquet(path)
     leaders = postings.groupBy("token", "size").agg(F.min("id").alias("leader"))
     within = postings.join(leaders, ["token", "size"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
@@ -220,20 +233,6 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(within.unionByName(across)).withColumnRenamed("component", "cell")
 
 
-def _likely_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose id is in ``ids``, and the few that share a bit with one; spares the texts of all others a shuffle."""
-
-    def bit(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(ID_BITS))
-
-    marked = ids.select(F.bitmap_bucket_number(bit("id")).alias("part"), F.bitmap_bit_position(bit("id")).alias("bit"))
-    maps = marked.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    place = F.bitmap_bit_position(bit("id"))
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
-    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(bit("id")) == F.col("part")) & is_set, "left_semi")
-
-
 def similar_documents(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
     task_shingles: int = TASK_SHINGLES,
@@ -274,7 +273,8 @@ def similar_documents(
         "n", "key", "s.*").write.parquet(path)
     sets = spark.read.parquet(path)
 
-    cells = _narrowed(_candidates(sets, percent).join(sets.select("id", "n", "prefix"), "id"), percent)
+    cells = _candidates(sets, percent)
+    cells = _narrowed(cells.join(_likely_in(sets.select("id", "n", "prefix"), cells), "id"), percent)
     path = scratch_path(spark, "candidates")
     cells.write.parquet(path)
     cells = spark.read.parquet(path)
