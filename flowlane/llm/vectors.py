@@ -26,7 +26,7 @@ SAMPLE_VECTORS = 20_000
 LISTS = 64
 SUBSPACES = 8
 CODES = 256
-#: Vectors of one list compared in one task; larger lists are compared block by block.
+#: Members of a list, and vectors that probe it, compared in one task; more are compared block by block.
 BLOCK_VECTORS = 4_000
 _ROUNDING = 1e-5
 
@@ -120,6 +120,28 @@ def _links(key: tuple, table: pa.Table, quantiser: Quantiser, similarity: float)
     return pa.table({"id": names[linked], "links": links[linked], "group": names[groups.of[linked]]})
 
 
+def _dealt(probed: DataFrame, block_vectors: int) -> DataFrame:
+    """Members and queries of every list, dealt so that each query meets each member once.
+
+    Both are split into blocks of about ``block_vectors`` by their own number:
+    a list with few members can be probed by nearly all vectors of a label.
+    """
+    roles = probed.select("label", "vector", "id", "copies", F.explode(F.concat(
+        F.array(F.struct(F.col("own").alias("list"), F.lit(True).alias("member"))),
+        F.transform("near", lambda x: F.struct(x.alias("list"), F.lit(False).alias("member"))))).alias("role")).select(
+        "label", "vector", "id", "copies", "role.*")
+    blocks = roles.groupBy("label", "list").agg(
+        F.ceil(F.count_if("member") / block_vectors).alias("member_blocks"),
+        F.ceil(F.count_if(~F.col("member")) / block_vectors).alias("query_blocks")).where("member_blocks > 0 AND query_blocks > 0")
+    own, others = (F.when(F.col("member"), F.col(a)).otherwise(F.col(b)) for a, b in (
+        ("member_blocks", "query_blocks"), ("query_blocks", "member_blocks")))
+    dealt = roles.join(blocks, ["label", "list"]).withColumns({
+        "block": F.pmod(F.xxhash64("id"), own), "other": F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1))})
+    return dealt.select(
+        "label", "list", F.when(F.col("member"), F.col("block")).otherwise(F.col("other")).alias("members"),
+        F.when(F.col("member"), F.col("other")).otherwise(F.col("block")).alias("queries"), "vector", "id", "copies", "member")
+
+
 def link_vectors(
     rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label", similarity: float = SIMILARITY,
     sample_vectors: int = SAMPLE_VECTORS, block_vectors: int = BLOCK_VECTORS,
@@ -160,16 +182,7 @@ def link_vectors(
     path = scratch_path(spark, "probed-vectors")
     probed.write.parquet(path)
     probed = spark.read.parquet(path)
-    blocks = probed.groupBy("label", F.col("own").alias("list")).agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
-    roles = probed.select("label", "vector", "id", "copies", F.explode(F.concat(
-        F.array(F.struct(F.col("own").alias("list"), F.lit(True).alias("member"))),
-        F.transform("near", lambda x: F.struct(x.alias("list"), F.lit(False).alias("member"))))).alias("role"))
-    roles = roles.select("label", "vector", "id", "copies", "role.*").join(blocks, ["label", "list"])
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    dealt = roles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "label", "list", F.when(F.col("member"), block).otherwise(F.col("other")).alias("members"),
-        F.when(F.col("member"), F.col("other")).otherwise(block).alias("queries"), "vector", "id", "copies", "member")
-    found = dealt.groupBy("label", "list", "members", "queries").applyInArrow(
+    found = _dealt(probed, block_vectors).groupBy("label", "list", "members", "queries").applyInArrow(
         lambda key, table: _links(key, table, shared.value, similarity), "id bigint, links bigint, group bigint")
     path = scratch_path(spark, "vector-links")
     found.write.parquet(path)

@@ -137,3 +137,14 @@ def test_vector_links_match_brute_force(spark, block_vectors):
         of[of == max(of[a], of[b])] = min(of[a], of[b])
     want = {i: (int(linked[i].sum()), int(of[i]), bool(of[i] == i)) for i in range(len(points))}
     assert got == want | {i: (0, i, True) for i in range(900, 906)}
+
+
+def test_lists_that_many_vectors_probe_are_split(spark):
+    rows = [(0, [1.0], i, 1, 0, [0, 1]) for i in range(600)] + [(0, [1.0], i, 1, 1, [1]) for i in range(600, 605)]
+    probed = spark.createDataFrame(rows, "label int, vector array<double>, id bigint, copies bigint, own int, near array<int>")
+    groups = collections.defaultdict(lambda: ([], []))
+    for r in vectors._dealt(probed, 50).collect():
+        groups[r.list, r.members, r.queries][r.member].append(r.id)
+    assert max(len(side) for group in groups.values() for side in group) < 100
+    met = collections.Counter((key[0], q, m) for key, (queries, members) in groups.items() for q in queries for m in members)
+    assert len(met) == 600 * 600 + 605 * 5 and set(met.values()) == {1}
