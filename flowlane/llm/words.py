@@ -49,8 +49,8 @@ class Words:
         """Hashes of ``width`` consecutive words and their bounds per text; a shorter text is one shingle."""
         n = self.counts()
         out = np.zeros(len(self.hashes), np.uint64)
-        for k in range(width):
-            out[: len(out) - k] = mix(out[: len(out) - k] + self.hashes[k:]) if k < len(out) else out
+        for k in range(min(width, len(out))):
+            out[: len(out) - k] = mix(out[: len(out) - k] + self.hashes[k:])
         per_text = np.where(n == 0, 0, np.maximum(n - width + 1, 1))
         bounds = np.concatenate([[0], np.cumsum(per_text)])
         at = np.arange(bounds[-1]) + np.repeat(self.first[:-1] - bounds[:-1], per_text)

@@ -85,6 +85,12 @@ def test_similar_documents_match_brute_force(spark, task_shingles):
     assert similar.similar_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["one two", "one two three four"])
+def test_only_document_is_shorter_than_a_shingle(spark, text):
+    got = similar.similar_documents(_docs(spark, [text]), width=5).collect()
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in got] == [(0, 1, 0)]
+
+
 def test_repeated_passages_are_deleted_once(spark):
     rng = random.Random(3)
     texts = ["\n".join(rng.choice(["a b c", "d e", "f", "g h i j", "", "k l"]) for _ in range(rng.randint(1, 14))) for _ in range(200)]
