@@ -26,8 +26,8 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     parts = docs.where(F.col(text) != "").select(
         F.col(doc_id).alias("doc"), F.xxhash64(text).alias("copy"), F.posexplode(F.split(text, "\n")).alias("line", "words"))
     line = F.col("words")
-    spaces = F.length(F.regexp_replace(F.trim(line), r"[^ ]+", ""))
-    return parts.select("doc", "copy", "line", F.xxhash64(line).alias("hash"), (spaces + 1).cast("bigint").alias("words"))
+    words = F.greatest(F.regexp_count(line, F.lit(r"\S+")), F.lit(1))
+    return parts.select("doc", "copy", "line", F.xxhash64(line).alias("hash"), words.cast("bigint").alias("words"))
 
 
 def _windows(lines: DataFrame, min_words: int) -> DataFrame:

@@ -93,9 +93,9 @@ def test_only_document_is_shorter_than_a_shingle(spark, text):
 
 def test_repeated_passages_are_deleted_once(spark):
     rng = random.Random(3)
-    texts = ["\n".join(rng.choice(["a b c", "d e", "f", "g h i j", "", "k l"]) for _ in range(rng.randint(1, 14))) for _ in range(200)]
+    texts = ["\n".join(rng.choice(["a b c", "d e", "f", "g h i j", "", "k l", "m\tn\to\tp", "  q      r  "]) for _ in range(rng.randint(1, 14))) for _ in range(200)]
     texts += [None, "", "a b c\n" * 30]
-    size = lambda line: line.strip(" ").count(" ") + 1
+    size = lambda line: max(len(line.split()), 1)
     windows = []
     for i, t in enumerate(texts):
         parts = t.split("\n") if t else []
