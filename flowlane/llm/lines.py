@@ -33,6 +33,8 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def _windows(lines: DataFrame, min_words: int) -> DataFrame:
     """Windows of at least ``min_words`` words, forward from and back from each line, with fingerprints."""
     doc = Window.partitionBy("doc", "copy")
+    lines = lines.withColumn("before", F.lag("line").over(doc.orderBy("line"))).where(
+        "before IS NULL OR before < line").drop("before")  # rows that share id and text count once
     lines = lines.withColumn("end", F.sum("words").over(doc.orderBy("line"))).withColumn("start", F.col("end") - F.col("words"))
     ahead = doc.orderBy("start").rangeBetween(0, min_words - 1)
     back = doc.orderBy("end").rangeBetween(1 - min_words, 0)

@@ -85,6 +85,13 @@ def test_similar_documents_match_brute_force(spark, task_shingles):
     assert similar.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_passage_of_a_repeated_row_is_found_elsewhere(spark):
+    passage = "a b c\nd e f\ng h"
+    docs = _docs(spark, [passage, passage, passage + "\nown"], [1, 1, 2])
+    got = sorted((r.doc_id, r.text, r.n_deleted) for r in lines.delete_repeated_lines(docs, min_words=8).collect())
+    assert got == [(1, passage, 0), (1, passage, 0), (2, "own", 3)]
+
+
 @pytest.mark.parametrize("text", ["one two", "one two three four"])
 def test_only_document_is_shorter_than_a_shingle(spark, text):
     got = similar.similar_documents(_docs(spark, [text]), width=5).collect()
