@@ -10,6 +10,8 @@ inequality, so no link is lost to the approximation.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,11 @@ from pyspark.sql import functions as F
 
 from flowlane.llm.arrow import with_columns
 from flowlane.llm.components import Groups, connected_components
-from flowlane.session import scratch_path
+from flowlane.session import scratch_path, ship_package
 from flowlane.sources.tables import read_table
 
 SIMILARITY = 0.98
-#: Vectors that the centres and codes are fitted on, at most.
+#: Vectors of each length that the centres and codes are fitted on, about.
 SAMPLE_VECTORS = 20_000
 LISTS = 64
 SUBSPACES = 8
@@ -52,6 +54,7 @@ class Quantiser:
     """Coarse centres and, per subspace, the centres of residuals."""
 
     def __init__(self, sample: np.ndarray, lists: int = LISTS, subspaces: int = SUBSPACES, codes: int = CODES) -> None:
+        self.first = 0  # number of the first list, as lists are numbered over all vector lengths
         self.centres = _centres(sample, lists)
         residual = sample - self.centres[_squared(sample, self.centres).argmin(1)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(subspaces, sample.shape[1]))
@@ -96,9 +99,16 @@ def _unit(column: pa.Array, width: int | None = None) -> tuple[np.ndarray, np.nd
     return out, good
 
 
-def _links(key: tuple, table: pa.Table, quantiser: Quantiser, similarity: float) -> pa.Table:
-    """Links between the queries and the members of one block of a list."""
-    centre = quantiser.centres[key[1].as_py()]
+def _fit(key: tuple, table: pa.Table) -> pa.Table:
+    """Quantiser of the vectors of one length."""
+    sample, _ = _unit(table["vector"].combine_chunks(), key[0].as_py())
+    return pa.table({"width": pa.array([key[0].as_py()], pa.int32()), "quantiser": [pickle.dumps(Quantiser(sample))]})
+
+
+def _links(key: tuple, table: pa.Table, quantisers: dict[int, Quantiser], similarity: float) -> pa.Table:
+    """Links between the queries and the members of one block of a list, all of one length."""
+    quantiser = quantisers[len(table["vector"][0])]
+    centre = quantiser.centres[key[1].as_py() - quantiser.first]
     vectors, _ = _unit(table["vector"].combine_chunks(), len(centre))
     weight, member = table["copies"].to_numpy(), table["member"].to_numpy(zero_copy_only=False)
     ids = table["id"].to_numpy()
@@ -149,34 +159,46 @@ def link_vectors(
     """Per vector: vec_id, n_links, component_id (smallest id reachable by links) and kept (the id is that one).
 
     Vectors link when their labels are equal and their cosine is at least
-    ``similarity``.  Null labels and ids, and vectors that are null, zero, of
-    another length than most or with null or non-finite components, link with
-    nothing.  Ids should be unique whole numbers; rows that share one count as
+    ``similarity``; only vectors of the same length are compared.  Null labels
+    and ids, and vectors that are null, zero or with null or non-finite
+    components, link with nothing.  Ids should be unique whole numbers; rows that share one count as
     one vector each but get the component of all of them.
     """
     spark = rows.sparkSession
     rows = rows.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     usable = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL OR isnan(x) OR abs(x) = double('inf'))"
                         " AND exists(vector, x -> x <> 0)")
-    sizes = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     alone = rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").cast("bigint").alias("component_id"))
-    if sizes is None:
-        return alone.withColumn("kept", F.lit(True))
-    usable = usable.where(F.size("vector") == sizes.width)
     copies = usable.groupBy("label", "vector").agg(F.min("vec_id").cast("bigint").alias("id"), F.count("*").alias("copies"))
     path = scratch_path(spark, "vectors")
     copies.write.parquet(path)
     copies = spark.read.parquet(path)
-    share = min(1.0, 2 * sample_vectors / max(sizes["count"], 1))
-    sample = copies.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(sample_vectors)
-    quantiser = Quantiser(_unit([r.vector for r in sample.select("vector").collect()], sizes.width)[0])
-    shared = spark.sparkContext.broadcast(quantiser)
+    width = F.size("vector").alias("width")
+    sizes = copies.groupBy(width).agg(F.count("*").alias("n"))
+    sample = copies.select("label", "vector", width).join(F.broadcast(sizes), "width").where(
+        F.pmod(F.xxhash64("label", "vector"), "n") < sample_vectors).select("width", "vector")
+    ship_package(spark)
+    quantisers = {r.width: pickle.loads(r.quantiser) for r in sample.groupBy("width").applyInArrow(_fit, "width int, quantiser binary").collect()}
+    if not quantisers:
+        return alone.withColumn("kept", F.lit(True))
+    lists = 0
+    for quantiser in quantisers.values():
+        quantiser.first = lists
+        lists += len(quantiser.centres)
+    shared = spark.sparkContext.broadcast(quantisers)
     reach = float(np.sqrt(2 - 2 * similarity))
 
     def probe(batch: pa.RecordBatch) -> list[pa.Array]:
-        vectors, _ = _unit(batch["vector"], sizes.width)
-        own, near = shared.value.probes(vectors, reach)
-        return [pa.array(own, pa.int32()), pa.array([np.flatnonzero(x).tolist() for x in near], pa.list_(pa.int32()))]
+        rows = batch["vector"].to_pylist()
+        widths = np.array([len(r) for r in rows], int)
+        own, near = np.zeros(len(rows), int), [[]] * len(rows)
+        for width in np.unique(widths).tolist():
+            quantiser, which = shared.value[width], np.flatnonzero(widths == width)
+            nearest, within = quantiser.probes(_unit([rows[i] for i in which], width)[0], reach)
+            own[which] = nearest + quantiser.first
+            for i, x in zip(which, within):
+                near[i] = (np.flatnonzero(x) + quantiser.first).tolist()
+        return [pa.array(own, pa.int32()), pa.array(near, pa.list_(pa.int32()))]
 
     probed = with_columns(copies, "own int, near array<int>", probe)
     path = scratch_path(spark, "probed-vectors")

@@ -148,3 +148,12 @@ def test_lists_that_many_vectors_probe_are_split(spark):
     assert max(len(side) for group in groups.values() for side in group) < 100
     met = collections.Counter((key[0], q, m) for key, (queries, members) in groups.items() for q in queries for m in members)
     assert len(met) == 600 * 600 + 605 * 5 and set(met.values()) == {1}
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, float(i % 2)], 0) for i in range(6)] + [(i, [1.0, float(i % 2), 0.0], 0) for i in range(6, 10)]
+    got = vectors.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (2, i % 2) if i < 6 else (1, 6 + i % 2) for i in range(10)}
+    scaled = [(i, [float(i + 1)] * (2 + i % 2), 0) for i in range(6)]
+    got = vectors.link_vectors(spark.createDataFrame(scaled, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (2, i % 2) for i in range(6)}
