@@ -26,7 +26,8 @@ PRIVATE_DATA = {
     "[NUMBER]": r"(?<![0-9])\+?[0-9](?:[ -]?[0-9]){8,18}(?![0-9])",
 }
 _PRIVATE = re.compile("|".join(f"({p})" for p in PRIVATE_DATA.values()))
-_SIGN = re.compile(r"[0-9@]")
+#: Every match holds one of these.
+_SIGN = re.compile(r"[0-9@]|AKIA|[a-f]{40}")
 
 
 class CountedText:
@@ -103,7 +104,7 @@ class CountedText:
 def private_data_edits(text: str | None) -> list[tuple[int, int, str]]:
     """Edits that mask e-mail and network addresses, access keys and long numbers."""
     text, names, found, at = text or "", list(PRIVATE_DATA), [], 0
-    while sign := _SIGN.search(text, at):  # each of them holds a digit or @: the rest need not be searched
+    while sign := _SIGN.search(text, at):  # what holds no sign need not be searched
         start = max(text.rfind(" ", at, sign.start()) + 1, text.rfind("\n", at, sign.start()) + 1, at)
         at = text.find("\n", sign.start()) + 1 or len(text)
         found += [(m.start(), m.end(), names[m.lastindex - 1]) for m in _PRIVATE.finditer(text, start, at)]

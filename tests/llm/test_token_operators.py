@@ -106,6 +106,12 @@ def test_masked_documents(spark):
         (n, count(t), count(m)) for n, (t,), m in zip([2, 2, 0, 0, 0], rows, masked)]
 
 
+@pytest.mark.parametrize("key", ["AKIA" + "QWERTYUIOPASDFGH", "abcdefabcd" * 4])
+def test_keys_without_digits_are_masked(key):
+    # made-up keys
+    assert token_edits.private_data_edits(f"first line\nthe key {key} is") == [(19, 19 + len(key), "[KEY]")]
+
+
 def test_chat_round_trip(spark):
     # made-up chat turns with control strings inside
     turns = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", None, "", "é\n\n", "<|", "a\\n"]
