@@ -22,9 +22,11 @@ from flowlane.session import ship_package
 from flowlane.sources.tables import read_table
 
 ORDER = 4
-#: Labelled texts per language that a model learns from, and the longest text taken (characters).
+#: Labelled texts per language that a model learns from, and the longest text taken whole (characters).
 SAMPLE_TEXTS = 400
 SAMPLE_TEXT_CHARS = 50_000
+#: Characters taken of a longer text; few, as all texts of a language may be long and are held in memory together.
+LONG_TEXT_CHARS = 5_000
 UNKNOWN = "und"
 #: Text scored at once; each byte takes about 80 bytes of temporary arrays.
 SCORED_BYTES = 1 << 19
@@ -205,12 +207,13 @@ def _fit_language(key: tuple, table: pa.Table) -> pa.Table:
 def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> Languages:
     """Fit a model per language on at most ``sample_texts`` texts of each, chosen by hash.
 
-    Rows without a language or text, or with a text above ``SAMPLE_TEXT_CHARS``
-    characters, are not learned from.
+    Rows without a language or letters are not learned from.  Of a text above
+    ``SAMPLE_TEXT_CHARS`` characters, ``LONG_TEXT_CHARS`` from its first letter on are.
     """
     ship_package(labelled.sparkSession)
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
-        "lang IS NOT NULL AND text RLIKE '\\\\p{L}' AND length(text) <= " + str(SAMPLE_TEXT_CHARS))
+    piece = F.regexp_extract(text, rf"(?s)\p{{L}}.{{0,{LONG_TEXT_CHARS - 1}}}", 0)
+    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).alias("lang"), F.when(F.length(text) > SAMPLE_TEXT_CHARS, piece).otherwise(F.col(text)).alias("text"))
     dealt = rows.withColumn("at", F.xxhash64("text"))
     counts = dealt.groupBy("lang").agg(F.count("*").alias("n"))
     likely = dealt.join(F.broadcast(counts), "lang").where(F.expr(f"pmod(at, n) < {4 * sample_texts}"))  # one row per language

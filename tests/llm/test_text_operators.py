@@ -138,3 +138,10 @@ def test_languages_on_held_out_documents(spark, sf_dir):
     assert named[:3] == [("und", True)] * 3 and named[3][1] and named[4] == ("de", False)
     nothing = language.fit_languages(docs.where("lang IS NULL"))
     assert language.name_languages(_docs(spark, odd), nothing).where("lang_pred = 'und'").count() == 5
+
+
+def test_language_of_long_texts_only(spark):
+    long = "12. " * 2000 + "der hund und die katze gehen durch den wald " * 1500
+    docs = spark.createDataFrame([("de", long), ("en", "the dog and the cat are walking through the wood")], "lang string, text string")
+    named = language.name_languages(docs, language.fit_languages(docs)).collect()
+    assert {r.lang: r.lang_pred for r in named} == {"de": "de", "en": "en"}
