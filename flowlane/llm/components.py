@@ -5,38 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlane.session import scratch_path
+from flowlane.session import stored
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def follow(links: DataFrame) -> DataFrame:
+    """For ``links`` (id, to), each from an id to another or to itself: where following them ends (id, to).
+
+    Each round doubles the steps taken, so a chain of a thousand links takes
+    ten.  Links must not form a circle of several ids.
+    """
+    at = stored(links.withColumn("moved", F.lit(True)), "links")
+    while not at.where("moved").isEmpty():
+        ahead = at.where("to <> id").select(F.col("id").alias("to"), F.col("to").alias("next"))
+        at = stored(at.drop("moved").join(ahead, "to", "left").select(
+            "id", F.coalesce("next", "to").alias("to"), F.col("next").isNotNull().alias("moved")), "links")
+    return at.select("id", "to")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable id for every id in the undirected ``edges`` (a, b): columns id and component.
 
-    In each round every node joins its smallest neighbour and the joined nodes
-    become one, until no edge is left.  The tables of each round are written,
-    so that a lost executor costs no earlier round.
+    In each round every node links to its smallest neighbour, and all nodes
+    from which these links lead to the same end become one, until no edge is
+    left.  A round at least halves the nodes that still have edges.  The
+    tables of each round are written, so that a lost executor costs no earlier
+    round.
     """
-    edges = _stored(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    edges = stored(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
     roots = None
     while True:
         both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joined = _stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("root")), "roots")
+        joined = follow(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("to")))
         if roots is None:
-            roots = joined
+            roots = joined.withColumnRenamed("to", "component")
         else:
-            moved = joined.withColumnsRenamed({"id": "old", "root": "new"})
-            roots = _stored(roots.join(moved, F.col("root") == F.col("old"), "left").select(
-                "id", F.coalesce("new", "root").alias("root")), "roots")
-        a, b = (joined.withColumnsRenamed({"id": f"id_{x}", "root": f"root_{x}"}) for x in "ab")
-        edges = _stored(edges.join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b")).where("root_a <> root_b").select(
+            moved = joined.select(F.col("id").alias("component"), "to")
+            roots = stored(roots.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component")), "roots")
+        a, b = (joined.select(F.col("id").alias(x), F.col("to").alias(f"root_{x}")) for x in "ab")
+        edges = stored(edges.join(a, "a").join(b, "b").where("root_a <> root_b").select(
             F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")).distinct(), "edges")
         if edges.isEmpty():
-            return roots.withColumnRenamed("root", "component")
+            return roots
 
 
 class Groups:
