@@ -33,11 +33,12 @@ from flowlane.sources.tables import read_table
 CHUNK_BITS = 8
 #: Bytes of text that the hash sees.
 HASH_BYTES = 32
-#: Bytes hashed at once.
+#: Bytes hashed, and ids decoded, at once.
 BLOCK_BYTES = 1 << 20
+BLOCK_IDS = 1 << 16
 #: Bytes of chunks, and words with their white space, that a Python worker remembers; a full memory starts afresh.
-REMEMBERED_BYTES = 48 << 20
-REMEMBERED_WORDS = 800_000
+REMEMBERED_BYTES = 32 << 20
+REMEMBERED_WORDS = 400_000
 
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 #: White space that a cut between words must not follow; a superset of what tokenizers take for it.
@@ -183,8 +184,8 @@ class ByteTokenizer:
         """Text of ids; bytes that are no UTF-8 become U+FFFD."""
         ids = np.frombuffer(ids, "<u4")
         parts = []
-        for first in range(0, len(ids), BLOCK_BYTES):
-            some = ids[first: first + BLOCK_BYTES]
+        for first in range(0, len(ids), BLOCK_IDS):
+            some = ids[first: first + BLOCK_IDS]
             lengths = self.lengths[some]
             at = np.repeat(self.starts[some] - (np.cumsum(lengths) - lengths), lengths)
             parts.append(self.bytes[at + np.arange(len(at))].tobytes())

@@ -40,6 +40,8 @@ BITS_EACH = 16
 MAX_BITS = 29
 
 PIECE_ENDS = "[.,;:!?\n-\r]"
+#: Bytes of text split into words at once in a task.
+PIECE_BYTES = 1 << 19
 #: Words whose phrases are handled at once in a task.
 BLOCK_WORDS = 1 << 20
 
@@ -120,7 +122,7 @@ def _count(docs: DataFrame, before: Proposals | None, now: Proposals | None, wor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in text_pieces(batch["text"]):
+            for first, texts in text_pieces(batch["text"], PIECE_BYTES):
                 yield from _phrase_rows(texts, batch["lang"].slice(first, len(texts)), *held.value, words, longest)
 
     return map_batches(docs, run, COUNTS).groupBy("lang", "word", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
