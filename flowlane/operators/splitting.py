@@ -16,10 +16,12 @@ every stratum into buckets (the hash order is preserved across buckets):
 3. rank rows within their bucket and add its offset.
 
 Splits and samples only need to know on which side of a limit a row's rank
-lies.  The bucket number tells that for all rows but those in the bucket where
-the limit falls, so only these few rows are shuffled and ranked; the limits,
-one row per stratum, are broadcast.  The result depends only on the row
-identities and the seed, never on file order or partitioning.
+lies.  A sample shuffles and ranks just the rows of the bucket where its limit
+falls.  A split writes each row's stratum and hash to a narrow table first and
+finds there the exact hash at which each limit falls; the rows themselves are
+then read once, compared with it and never shuffled.  The limits, one row per
+stratum, are broadcast.  The result depends only on the row identities and the
+seed, never on file order or partitioning.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlane.session import stored
 from flowlane.sources.catalog import LABEL
 
 DEFAULT_SEED = 42
@@ -104,6 +107,28 @@ def _cut_buckets(keyed: DataFrame, strata: Sequence[str], limits: Sequence[Colum
     return offsets.groupBy(*strata).agg(*columns)
 
 
+def _cut_keys(narrow: DataFrame, strata: Sequence[str], limits: Sequence[Column]) -> DataFrame:
+    """Per stratum and limit i, the sort key ``_key{i}`` of the row ranked ``limits[i]``.
+
+    Several rows may share that key: ``_part{i}`` of the ``_same{i}`` rows lie
+    within the limit.  All are null where the limit is 0.  One row per stratum.
+    """
+    cuts = _cut_buckets(narrow, strata, limits)
+    near = narrow.join(F.broadcast(cuts), list(strata)).where(
+        " OR ".join(f"{_BUCKET} = _cut{i}" for i in range(len(limits))))
+    bounds = [f"{name}{i}" for i in range(len(limits)) for name in ("_cut", "_take")]
+    keys = near.groupBy(*strata, *bounds, _BUCKET, _ORDER).agg(F.count(F.lit(1)).alias(_COUNT))
+    before = Window.partitionBy(*strata, _BUCKET).orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    keys = keys.withColumn(_OFFSET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)))
+    last = [
+        F.max(F.when((F.col(_BUCKET) == F.col(f"_cut{i}")) & (F.col(_OFFSET) < F.col(f"_take{i}")), F.struct(
+            F.col(_ORDER).alias("key"), (F.col(f"_take{i}") - F.col(_OFFSET)).alias("part"), F.col(_COUNT).alias("same")))).alias(f"_last{i}")
+        for i in range(len(limits))]
+    found = keys.groupBy(*strata).agg(*last)
+    columns = [F.col(f"_last{i}.{name}").alias(f"_{name}{i}") for i in range(len(limits)) for name in ("key", "part", "same")]
+    return cuts.select(*strata).join(found, list(strata), "left").select(*strata, *columns)
+
+
 def validate_fractions(train: float, val: float) -> tuple[Decimal, Decimal]:
     """Exact decimal fractions; reject negatives or a sum above 1."""
     t, v = Decimal(str(train)), Decimal(str(val))
@@ -157,19 +182,23 @@ def assign_splits(
     """
     strata = list(strata)
     keyed = _keyed(clean, id_cols, seed, bucket_bits)
-    cuts = F.broadcast(_cut_buckets(keyed, strata, cut_expressions(F.col(_TOTAL), train, val)))
-    rows = keyed.join(cuts, strata, "inner")
-    bucket = F.col(_BUCKET)
-    at_cut = (bucket == F.col("_cut0")) | (bucket == F.col("_cut1"))
-
-    def split(rank: Column) -> Column:
-        below = [(bucket < F.col(f"_cut{i}")) | (bucket == F.col(f"_cut{i}")) & (rank <= F.col(f"_take{i}")) for i in (0, 1)]
-        return F.when(below[0], F.lit("train")).when(below[1], F.lit("val")).otherwise(F.lit("test"))
-
-    place = F.row_number().over(Window.partitionBy(*strata, _BUCKET).orderBy(_ORDER, *id_cols))
-    clear = rows.where(~at_cut).withColumn("split", split(F.lit(0)))
-    near = rows.where(at_cut).withColumn("_place", place).withColumn("split", split(F.col("_place")))
-    return clear.select(*clean.columns, "split").unionByName(near.select(*clean.columns, "split"))
+    narrow = stored(keyed.select(*strata, _ORDER, _BUCKET), "split-keys")
+    cuts = stored(_cut_keys(narrow, strata, cut_expressions(F.col(_TOTAL), train, val)), "split-cuts")
+    rows = keyed.join(F.broadcast(cuts), strata, "inner")
+    key = F.col(_ORDER)
+
+    def split(place: Column) -> Column:
+        """The split of the row at ``place`` among those that share its key."""
+        within = [(key < F.col(f"_key{i}")) | (key == F.col(f"_key{i}")) & (place <= F.col(f"_part{i}")) for i in (0, 1)]
+        return F.when(within[0], F.lit("train")).when(within[1], F.lit("val")).otherwise(F.lit("test"))
+
+    if cuts.where("_part0 < _same0 OR _part1 < _same1").isEmpty():
+        return rows.select(*clean.columns, split(F.lit(0)).alias("split"))
+    # A limit falls between copies of one row: these few are ranked.
+    divided = F.coalesce((key == F.col("_key0")) & F.expr("_part0 < _same0") | (key == F.col("_key1")) & F.expr("_part1 < _same1"), F.lit(False))
+    place = F.row_number().over(Window.partitionBy(*strata, _ORDER).orderBy(*id_cols))
+    copies = rows.where(divided).withColumn("_place", place).select(*clean.columns, split(F.col("_place")).alias("split"))
+    return rows.where(~divided).select(*clean.columns, split(F.lit(0)).alias("split")).unionByName(copies)
 
 
 def split_sizes(cut_points: DataFrame, label: str = LABEL) -> DataFrame:
