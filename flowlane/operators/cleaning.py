@@ -105,6 +105,14 @@ def all_finite(features: Sequence[str]) -> Column:
     return cond
 
 
+def converts_to_finite(raw: DataFrame, features: Sequence[str]) -> Column:
+    """Whether every feature of a raw row converts to a finite double."""
+    cond = F.lit(True)
+    for f in features:
+        cond = cond & converts_finite(F.col(f), _dtype(raw, f))
+    return cond
+
+
 def raw_clean_condition(raw: DataFrame, features: Sequence[str], label: str = LABEL) -> Column:
     """The clean predicate stated on raw columns.
 
@@ -113,10 +121,7 @@ def raw_clean_condition(raw: DataFrame, features: Sequence[str], label: str = LA
     many aliased conversions makes Catalyst's constraint inference grow
     exponentially once the table is joined).
     """
-    cond = F.coalesce(to_label(F.col(label), _dtype(raw, label)).isin(0, 1), F.lit(False))
-    for f in features:
-        cond = cond & converts_finite(F.col(f), _dtype(raw, f))
-    return cond
+    return F.coalesce(to_label(F.col(label), _dtype(raw, label)).isin(0, 1), F.lit(False)) & converts_to_finite(raw, features)
 
 
 def clean_flows(

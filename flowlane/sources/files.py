@@ -83,15 +83,21 @@ def write_csv_per_dataset(df: DataFrame, path: str, delimiter: str = ",", header
     write_csv(clustered, path, delimiter, header, partition_by=["dataset"])
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of a CSV file holds a line break: it leaves lines with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_dataset_folders(
     spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",", header: bool = True
 ) -> DataFrame:
     """Read a CSV table written by :func:`write_csv_per_dataset` or :func:`write_csv` by dataset.
 
-    Its texts hold no line breaks, so large files are read in parts.
+    Large files are read in parts unless their texts hold line breaks.
     """
     data_schema = T.StructType([*schema.fields, T.StructField("by_dataset", T.StringType())])
-    opts = csv_options(delimiter, header, multiline=False)
+    opts = csv_options(delimiter, header, multiline=has_line_breaks(spark, path))
     df = spark.read.options(**opts).schema(data_schema).csv(path)
     return df.select(*schema.fieldNames())
 
@@ -108,16 +114,18 @@ def blank_text_to_null(df: DataFrame) -> DataFrame:
 
 def read_export_csv(
     spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",", header: bool = True,
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read one raw CSV export into ``schema``.
 
     With a header, columns are matched by the names in the header (file
     order does not matter) and converted to the schema's types; without one,
-    columns are taken in schema order.  Empty fields read as NULL.  Keep
-    ``multiline`` off for large exports: it makes each file a single task.
+    columns are taken in schema order.  Empty fields read as NULL.  Files
+    are read in parts, unless a text in them holds a line break: then each
+    file is a single task.  ``multiline`` tells which; by default a scan of
+    the lines finds out.
     """
-    opts = csv_options(delimiter, header, multiline)
+    opts = csv_options(delimiter, header, has_line_breaks(spark, path) if multiline is None else multiline)
     if header:
         text = spark.read.options(**opts).option("inferSchema", "false").csv(path)
         missing = [f.name for f in schema.fields if f.name not in text.columns]
