@@ -22,6 +22,9 @@ def distribution_distances(clean: DataFrame, features: Sequence[str], label: str
     of a label form no pair for it.  The datasets, a few, are read first.
     """
     names = sorted(r[0] for r in clean.select("dataset").distinct().collect())
+    if len(names) < 2:
+        return clean.sparkSession.createDataFrame(
+            [], f"feature string, `{label}` tinyint, dataset_a string, dataset_b string, rows_a bigint, rows_b bigint, ks_distance double")
     held = [f"_n{i}" for i in range(len(names))]
     cells = F.array(*[F.struct(F.lit(f).alias("feature"), (F.col(f) + F.lit(0.0)).alias("value")) for f in features])
     values = clean.select("dataset", label, F.inline(cells)).groupBy("feature", label, "value").agg(
@@ -42,9 +45,6 @@ def distribution_distances(clean: DataFrame, features: Sequence[str], label: str
     found = shares.groupBy("feature", label).agg(
         *[F.max(f"{n}_all").alias(f"{n}_all") for n in held],
         *[F.max(F.abs(F.col(held[a]) - F.col(held[b]))).alias(f"_{a}_{b}") for a, b in pairs])
-    if not pairs:
-        pairs, found = [(0, 0)], found.limit(0).select("feature", label, F.lit(0).alias("_n0_all"), F.lit(0.0).alias("_0_0"))
-        names = ["", ""]
     rows = F.array(*[F.struct(
         F.lit(names[a]).alias("dataset_a"), F.lit(names[b]).alias("dataset_b"), F.col(f"_n{a}_all").cast("bigint").alias("rows_a"),
         F.col(f"_n{b}_all").cast("bigint").alias("rows_b"), F.col(f"_{a}_{b}").alias("ks_distance")) for a, b in pairs])

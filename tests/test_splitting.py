@@ -108,3 +108,10 @@ def test_row_ids_are_unique_and_stable(spark, small_dir):
     b = preparation.assign_row_ids(spark, small_dir)
     assert a.select("row_id").distinct().count() == a.count()
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_limit_between_copies_of_one_row(spark):
+    """Copies share one sort key; each split still gets its exact size."""
+    df = spark.createDataFrame([(7, "a", 1)] * 10 + [(i, "a", 0) for i in range(20)], "flow_id bigint, dataset string, Label tinyint")
+    got = {(r.Label, r.split): r["count"] for r in splitting.assign_splits(df).groupBy("Label", "split").count().collect()}
+    assert got == {(1, "train"): 6, (1, "val"): 1, (1, "test"): 3, (0, "train"): 12, (0, "val"): 3, (0, "test"): 5}
