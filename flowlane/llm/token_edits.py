@@ -122,6 +122,8 @@ def count_after_edits(docs: DataFrame, tokenizer: str, edits=private_data_edits,
 
     def run(batch: pa.RecordBatch) -> list[pa.Array]:
         encode = encoder(tokenizer).encode
+        if not encoder(tokenizer).drops_spaces:
+            raise ValueError(f"{tokenizer} keeps white space, so parts of a text cannot be counted alone")
         out = []
         for value in batch[text]:
             value = value.as_py() or ""

@@ -4,7 +4,7 @@ A tokenizer that drops white space gives each space-separated chunk the same
 ids wherever it stands, so a text's ids are the joined ids of its chunks.
 Natural text repeats its words: looking them up is several times faster than
 encoding every text afresh.  For a tokenizer that keeps white space, texts
-are encoded whole.
+are encoded whole; for one that does not split marks off words, chunks are.
 """
 
 from __future__ import annotations
@@ -58,6 +58,13 @@ class TextEncoder:
         self.letters = _Letters(self.tokenizer)
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.lowers = self._ids("The AbC") == self._ids("the abc")
+        self.splits_marks = all(self._parts(f"ab{m}") == 2 for m in MARKS) and all(
+            np.frombuffer(self._word(w), self.dtype).tolist() == self._ids(w) for w in ("a", "abc", "Words", "Zürich"))
+
+    def _parts(self, text: str) -> int:
+        """How many parts the tokenizer cuts a text into before its model sees them."""
+        return len(self.tokenizer.pre_tokenizer.pre_tokenize_str(text)) if self.tokenizer.pre_tokenizer else 1
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -79,9 +86,9 @@ class TextEncoder:
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a chunk without white space; ASCII marks after letters are tokens of their own."""
         word = chunk.rstrip(MARKS)
-        if not word.isalpha():
+        if not self.splits_marks or not word.isalpha():
             return array(self.typecode, self._ids(chunk)).tobytes()
-        found = self._word(word.lower() if word.isascii() else word)
+        found = self._word(word.lower() if self.lowers and word.isascii() else word)
         if len(word) == len(chunk):
             return found
         marks = chunk[len(word):]

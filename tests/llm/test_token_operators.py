@@ -25,6 +25,22 @@ def test_remembered_words_give_the_tokenizers_ids(parts):
     assert tokens.encode(text).tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("split", ["WhitespaceSplit", "Whitespace", "BertPreTokenizer", "Metaspace"])
+def test_cased_tokenizers_and_those_that_keep_marks(tmp_path, split):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    letters = ["a", "b", "T", "t", "h", "e", ".", ",", "!", "▁", "d", "o", "g"]
+    merges = [("T", "h"), ("t", "h"), ("Th", "e"), ("th", "e"), ("g", "."), ("a", "b"), ("▁", "the")]
+    vocabulary = {t: i for i, t in enumerate(["?", *letters, *("".join(m) for m in merges)])}
+    made = Tokenizer(models.BPE(vocab=vocabulary, merges=merges, unk_token="?"))
+    made.pre_tokenizer = getattr(pre_tokenizers, split)()
+    made.save(str(tmp_path / "made.json"))
+    tokens, rng = TextEncoder(str(tmp_path / "made.json")), random.Random(1)
+    for _ in range(300):
+        text = "".join(rng.choice(["The", "the", "THE", " ", " ", "dog.", "ab", "!", "\n", ",", "é"]) for _ in range(rng.randint(0, 12)))
+        assert tokens.encode(text).tolist() == made.encode(text, add_special_tokens=False).ids
+
+
 def test_tokenizer_that_keeps_spaces():
     tokens = TextEncoder(os.path.join(os.path.dirname(WORDS), "byte_bpe_50k.json"))
     assert tokens.encode(" a  b\n").tolist() == tokens.tokenizer.encode(" a  b\n", add_special_tokens=False).ids
@@ -163,3 +179,9 @@ def test_vectors_of_every_length_are_linked(spark):
     scaled = [(i, [float(i + 1)] * (2 + i % 2), 0) for i in range(6)]
     got = vectors.link_vectors(spark.createDataFrame(scaled, "vec_id bigint, embedding array<double>, label int")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (2, i % 2) for i in range(6)}
+
+
+def test_edits_need_a_tokenizer_that_drops_spaces(spark):
+    docs = spark.createDataFrame([("a b",)], "text string")
+    with pytest.raises(Exception, match="keeps white space"):
+        token_edits.count_after_edits(docs, os.path.join(os.path.dirname(WORDS), "byte_bpe_50k.json")).collect()
