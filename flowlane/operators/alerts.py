@@ -1,10 +1,10 @@
-"""What a model's alerts say about traffic: by kind of attack and by source address."""
+"""What a model's alerts say about traffic: by kind of attack, by source address and by incident."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlane.operators import cleaning
@@ -64,3 +64,26 @@ def alerts_by_source(flows: DataFrame) -> DataFrame:
         F.sum("flows").alias("flows"), F.sum("unscored_flows").alias("unscored_flows"), F.sum("alerts").alias("alerts"),
         F.count_if((F.col("alerts") > 0) & F.col("IPV4_DST_ADDR").isNotNull()).alias("targets"),
         F.min("first").alias("first_alert_ms"), F.max("last").alias("last_alert_ms"))
+
+
+def incidents(flows: DataFrame, gap_ms: int) -> DataFrame:
+    """Flows of each dataset and source address grouped into incidents: a flow more than ``gap_ms`` after the last opens one.
+
+    ``flows`` is what :func:`score_all_traffic` returns; flows without a start
+    time are left out.  Flows that start in the same stretch of ``gap_ms``
+    always share an incident, so they are counted together first, and only
+    these counts, few even for the busiest source, are put in order.
+    """
+    source, start = ["dataset", "IPV4_SRC_ADDR"], F.col("FLOW_START_MILLISECONDS")
+    stretch = start - F.pmod(start, F.lit(gap_ms + 1))
+    counts = flows.where(start.isNotNull()).groupBy(*source, stretch.alias("stretch")).agg(
+        F.min(start).alias("first"), F.max(start).alias("last"), F.count(F.lit(1)).alias("flows"),
+        F.count_if(~F.col("scored")).alias("unscored"), F.count_if("alert").alias("flagged"),
+        F.min(F.when(F.col("alert"), start)).alias("noticed"))
+    in_order = Window.partitionBy(*source).orderBy("stretch")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_ms, F.lit(True))
+    numbered = counts.withColumn("opens", opens.cast("int")).withColumn("incident", F.sum("opens").over(in_order))
+    return numbered.groupBy(*source, "incident").agg(
+        F.min("first").alias("start_ms"), F.max("last").alias("last_ms"), F.sum("flows").alias("flows"),
+        F.sum("unscored").alias("unscored_flows"), F.sum("flagged").alias("flagged_flows"),
+        (F.min("noticed") - F.min("first")).alias("delay_ms")).drop("incident")

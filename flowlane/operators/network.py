@@ -158,6 +158,22 @@ def load_model(params: DataFrame, model_id: str) -> FlowModel:
     return model_from_rows(rows)
 
 
+def missing_biases(params: DataFrame) -> dict[str, str]:
+    """The units without the bias they need, as text, of every model that has such units."""
+    needs = F.col("layer").isin("pca", *HIDDEN_LAYERS, "output") & F.col("bias").isNull()
+    unit = F.concat_ws(" unit ", "layer", F.col("unit").cast("string"))
+    units = F.array_join(F.array_sort(F.collect_set(unit)), ", ")
+    return {r["model_id"]: r["units"] for r in params.where(needs).groupBy("model_id").agg(units.alias("units")).collect()}
+
+
+def load_complete_model(params: DataFrame, model_id: str) -> FlowModel:
+    """Like :func:`load_model`, but a missing bias is an error rather than zero."""
+    missing = missing_biases(params.where(F.col("model_id") == model_id))
+    if missing:
+        raise ValueError(f"model {model_id} lacks a bias: {missing[model_id]}")
+    return load_model(params, model_id)
+
+
 def model_ids(params: DataFrame) -> list[str]:
     return [r["model_id"] for r in params.select("model_id").distinct().orderBy("model_id").collect()]
 

@@ -194,3 +194,27 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support with accuracy and averages, per model and target."""
     counts = E.confusion_counts(test_scores(spark, data_dir), GROUP)
     return E.classification_report(counts, GROUP)
+
+
+MAX_FALSE_ALARM_RATE = 0.01
+
+ALERT_THRESHOLD_REPORT_SQL = (
+    "WITH s AS (SELECT * FROM flow_scores WHERE split = 'test' AND prob_attack IS NOT NULL AND NOT isnan(prob_attack)), "
+    "g AS (SELECT model_id, target_dataset, count(*) FILTER (WHERE \"Label\" = 0) AS normal_rows, "
+    "count(*) FILTER (WHERE \"Label\" = 1) AS attack_rows FROM s GROUP BY ALL), "
+    "c AS (SELECT model_id, target_dataset, prob_attack, "
+    "sum(count(*) FILTER (WHERE \"Label\" = 0)) OVER w AS neg, sum(count(*) FILTER (WHERE \"Label\" = 1)) OVER w AS pos "
+    "FROM s GROUP BY model_id, target_dataset, prob_attack WINDOW w AS (PARTITION BY model_id, target_dataset ORDER BY prob_attack DESC)), "
+    "t AS (SELECT model_id, target_dataset, min(prob_attack) AS threshold, max(neg) AS neg, max(pos) AS pos FROM c JOIN g "
+    f"USING (model_id, target_dataset) WHERE normal_rows > 0 AND neg / CAST(normal_rows AS DOUBLE) <= {MAX_FALSE_ALARM_RATE} GROUP BY ALL) "
+    "SELECT model_id, target_dataset, normal_rows, attack_rows, threshold, "
+    "CASE WHEN normal_rows > 0 THEN coalesce(neg, 0) / CAST(normal_rows AS DOUBLE) END AS false_alarm_rate, "
+    "CASE WHEN normal_rows > 0 AND attack_rows > 0 THEN coalesce(pos, 0) / CAST(attack_rows AS DOUBLE) END AS detection_rate "
+    "FROM g LEFT JOIN t USING (model_id, target_dataset)"
+)
+
+
+def alert_threshold_report(spark: SparkSession, data_dir: str, max_false_alarm_rate: float = MAX_FALSE_ALARM_RATE) -> DataFrame:
+    """The alert threshold that catches most attacks while few normal flows raise an alarm, per model and dataset."""
+    usable = test_scores(spark, data_dir).where(~F.isnan("score"))
+    return E.alert_thresholds(usable, GROUP, max_false_alarm_rate)

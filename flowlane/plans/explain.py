@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.operators import ablation, alerts, shift
+from flowlane.operators import ablation, adaptation, alerts, cleaning, shift
 from flowlane.operators import network as N
 from flowlane.plans import evaluation
 from flowlane.plans import flow_sql as S
 from flowlane.plans.preparation import clean_table, model_features, raw_flows
 from flowlane.session import scratch_path
 from flowlane.sources import files
-from flowlane.sources.catalog import DEFAULT_FEATURES
+from flowlane.sources.catalog import DEFAULT_FEATURES, LABEL
 from flowlane.sources.tables import MODEL_PARAMS, read_table
 
 EXPLAINED_MODEL = "mlp_bot_r1"
+WATCHING_MODEL = "mlp_cicids_r1"
+INCIDENT_GAP_MS = 3_600_000
 
 DATASET_SHIFT_REPORT_SQL = (
     f"WITH clean AS ({S.clean_select()}), long AS ("
@@ -78,3 +80,21 @@ def source_alert_report(
     files.write_parquet(flows.where("alert").drop("scored", "alert"), f"{out}/alerts")
     files.write_parquet(flows.where(~F.col("scored")).drop("scored", "alert", "prob_attack"), f"{out}/unscored")
     return alerts.alerts_by_source(flows)
+
+
+def incident_detection_report(
+    spark: SparkSession, data_dir: str, model_id: str = WATCHING_MODEL, gap_ms: int = INCIDENT_GAP_MS
+) -> DataFrame:
+    """Attack flows of each source grouped into incidents, and how soon a frozen model notices each of them."""
+    model = N.load_complete_model(read_table(spark, data_dir, MODEL_PARAMS), model_id)
+    raw = raw_flows(spark, data_dir)
+    attacks = raw.where(cleaning.label_value(raw, LABEL) == 1)
+    return alerts.incidents(alerts.score_all_traffic(spark, attacks, model_features(spark, data_dir), model), gap_ms)
+
+
+def scaler_adaptation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether frozen models transfer better to each dataset with a scaler fitted to its traffic, which needs no labels."""
+    params = read_table(spark, data_dir, MODEL_PARAMS)
+    models = [N.load_model(params, m) for m in N.model_ids(params)]
+    faults = {m: f"model lacks a bias: {units}" for m, units in N.missing_biases(params).items()}
+    return adaptation.compare_scalers(spark, clean_table(spark, data_dir), model_features(spark, data_dir), models, faults)

@@ -68,3 +68,16 @@ def stream_label_counts(
     raw = ST.flow_stream(spark, source or raw_source(data_dir), read_table(spark, data_dir, "flow_records").schema, max_files_per_trigger)
     ST.run_to_completion(ST.start_label_count_stream(raw, features, out, cp))
     return spark.read.schema("dataset string, Label tinyint, rows bigint").parquet(out)
+
+
+def stream_hourly_alerts(
+    spark: SparkSession, data_dir: str, model_id: str = "mlp_cicids_r1", output_dir: str | None = None,
+    checkpoint_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Hourly counts of arriving traffic and of a frozen model's alerts, late and re-sent flows included; return the counts."""
+    out, cp = _paths(spark, "stream-hourly", output_dir, checkpoint_dir)
+    features = model_features(spark, data_dir)
+    model = N.load_complete_model(read_table(spark, data_dir, MODEL_PARAMS), model_id)
+    raw = ST.flow_stream(spark, source or raw_source(data_dir), read_table(spark, data_dir, "flow_records").schema, max_files_per_trigger)
+    ST.run_to_completion(ST.start_hourly_alert_stream(spark, raw, features, model, out, cp))
+    return spark.read.schema("dataset string, hour_start_ms bigint, flows bigint, unscored_flows bigint, alerts bigint").parquet(out)

@@ -86,6 +86,41 @@ def start_label_count_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+HOUR_MS = 3_600_000
+
+
+def hourly_alerts(spark: SparkSession, raw: DataFrame, features: Sequence[str], model: N.FlowModel) -> DataFrame:
+    """Per dataset and hour in which flows ended: flows, those that cannot be scored, and those a model flags.
+
+    Labels are not read.  A flow counts once, however late it is sent again,
+    so the stream remembers the id of every flow.
+    """
+    end = F.col("FLOW_END_MILLISECONDS")
+    keys = ["flow_id", "dataset", "hour_start_ms", "scored"]
+    rows = raw.select(
+        "flow_id", "dataset", (end - F.pmod(end, F.lit(HOUR_MS))).alias("hour_start_ms"),
+        cleaning.converts_to_finite(raw, features).alias("scored"), *cleaning.feature_values(raw, features),
+        F.lit(0).cast("tinyint").alias(LABEL))
+    once = N.score(spark, rows, model, keys).select(*keys, "prediction").dropDuplicates(["flow_id"])
+    return once.groupBy("dataset", "hour_start_ms").agg(
+        F.count(F.lit(1)).alias("flows"), F.count_if(~F.col("scored")).alias("unscored_flows"),
+        F.count_if(F.col("scored") & (F.col("prediction") == 1)).alias("alerts"))
+
+
+def start_hourly_alert_stream(
+    spark: SparkSession, raw: DataFrame, features: Sequence[str], model: N.FlowModel, output_path: str,
+    checkpoint: str, available_now: bool = True, interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the counts of :func:`hourly_alerts`; rewrite their table after every micro-batch."""
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(output_path)
+
+    counts = hourly_alerts(spark, raw, features, model)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _trigger(writer, available_now, interval).start()
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything and stop; re-raise its failure."""
     query.awaitTermination()
