@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlane.functions.casts import converts_finite, is_finite, to_double, to_label
 from flowlane.sources.catalog import KEYS, LABEL
@@ -135,3 +136,12 @@ def clean_flows(
     require_columns(raw, [*keys, *features, label])
     kept = raw.where(raw_clean_condition(raw, features, label))
     return kept.select(*keys, *feature_values(raw, features), label_value(raw, label))
+
+
+def fits_float(raw: DataFrame, features: Sequence[str]) -> Column:
+    """Whether no feature of a raw row becomes infinite as a 32-bit float; missing values fit."""
+    cond = F.lit(True)
+    for f in features:
+        if not isinstance(_dtype(raw, f), T.IntegralType):
+            cond = cond & F.coalesce(is_finite(to_double(F.col(f), _dtype(raw, f)).cast("float")), F.lit(True))
+    return cond
