@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,22 @@ def test_similar_documents_match_brute_force(spark, task_shingles):
     assert similar.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_sets_have_a_part_in_common_and_others_hardly_ever():
+    rng = np.random.default_rng(5)
+    for percent in (50, 80, 90):
+        for n in [*range(1, 30), 90, 228, 350]:
+            common = -(-percent * n // 100)  # as many differences as allowed: all in the larger set, or in both
+            both = -(-2 * n * percent // (100 + percent))
+            for least, only_a, only_b in ((common, 0, n - common), (both, n - both, n - both)):
+                tokens = rng.integers(0, 1 << 64, least + only_a + only_b, dtype=np.uint64)
+                a, b = np.sort(tokens[: least + only_a]), np.sort(np.delete(tokens, np.s_[least: least + only_a]))
+                assert np.intersect1d(similar.set_parts(a, percent), similar.set_parts(b, percent)).size
+    tokens = rng.integers(0, 1 << 64, (200, 300), dtype=np.uint64)
+    tokens[:, :90] = tokens[0, :90]
+    _, found = np.unique(np.concatenate([similar.set_parts(np.sort(t), 90) for t in tokens]), return_counts=True)
+    assert found[found > 1].sum() < 0.02 * found.sum()
+
+
 def test_passage_of_a_repeated_row_is_found_elsewhere(spark):
     passage = "a b c\nd e f\ng h"
     docs = _docs(spark, [passage, passage, passage + "\nown"], [1, 1, 2])
