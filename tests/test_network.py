@@ -71,6 +71,19 @@ def test_gradients_match_finite_differences():
         assert num == pytest.approx(grad[i], rel=1e-4, abs=1e-7)
 
 
+def test_steps_write_gradients_into_one_flat_array():
+    arch = mlp.Architecture(inputs=4, hidden=(5, 3))
+    state, shapes = mlp.initial_state(arch, 7), arch.trainable_shapes()
+    rng = np.random.default_rng(1)
+    x, y, w = rng.normal(size=(6, 4)), rng.integers(0, 2, 6), rng.uniform(0.5, 2.0, 6)
+    p, flat = mlp.unpack(state["params"], shapes), np.full(len(state["params"]), np.nan)
+    steps = [
+        mlp._train_step(arch, p, mlp.unpack(state["stats"].copy(), arch.stat_shapes()), x, y, w, np.random.default_rng(0), 0.2, 1e-3, grads)
+        for grads in (None, mlp.unpack(flat, shapes))]
+    assert steps[0][:2] == steps[1][:2]
+    assert np.array_equal(mlp.pack(steps[0][2], shapes), flat)
+
+
 def _toy(spark, n, seed):
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(n, 3))
