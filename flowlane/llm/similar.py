@@ -1,20 +1,26 @@
 """Group documents whose sets of word shingles are nearly equal.
 
-Two sets with a Jaccard similarity of at least t differ in few tokens.  Hashes
-deal the tokens of every set into more parts than similar sets of its size can
-have differences, so that such sets have at least one part in common, token
-for token.  Spark brings together the documents with an equal part and joins
-each of these sets of candidates in one task.  As a part holds several tokens,
-other documents hardly ever share one: what is shuffled beyond one row per
-part grows with the near copies, not with the words that documents have in
-common.
-
-Two similar sets also share at least k tokens among the first
-``n - ceil(t n) + k`` of each, in any order that is the same for all.  This
-divides large sets of candidates further.  Within a task, rare tokens come
-first, and every document chooses how far to lengthen this prefix: longer ones
-cost more look-ups, but demand more common tokens before two whole sets are
-compared.  Equal sets are compared once.
+Spark brings together documents that may be similar and joins each of these
+sets of candidates in one task.  There are two ways to find candidates.
+
+Very similar sets differ in few tokens.  Hashes deal the tokens of every set
+into more parts than similar sets of its size can have differences, so that
+such sets have at least one part in common, token for token.  As a part holds
+several tokens, other documents hardly ever share one: what is shuffled beyond
+one row per part grows with the near copies, not with the words that documents
+have in common.
+
+For a lower similarity, parts would hold too few tokens to tell documents
+apart.  Two sets with a Jaccard similarity of at least t share a token among
+the rarest ``n - ceil(t n) + 1`` of each, and at least k tokens among the
+rarest ``n - ceil(t n) + k``.  Documents that share such a prefix token and are
+close enough in size are candidates; longer prefixes that must share more
+tokens divide them.  Rarity comes from shingle counts over all documents, kept
+in a table of hashed slots of fixed size.
+
+Within a task every document chooses how far to lengthen its prefix: longer
+ones cost more look-ups, but demand more common tokens before two whole sets
+are compared.  Equal sets are compared once.
 """
 
 from __future__ import annotations
@@ -30,14 +36,18 @@ from pyspark.sql import functions as F
 from flowlane.llm.arrow import map_batches, text_pieces, with_columns
 from flowlane.llm.components import Groups, connected_components
 from flowlane.llm.words import WHITE_SPACE, mix, split_words
-from flowlane.session import stored
+from flowlane.session import scratch_path, stored
 from flowlane.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
+#: From this similarity on, candidates are found by equal parts.
+PARTS_PERCENT = 90
 #: Sets are dealt into the same number of parts if the larger one's size lies between the same two bounds.
 SIZE_BOUNDS = [1, 2]
 while SIZE_BOUNDS[-1] < 1 << 40:
     SIZE_BOUNDS.append(SIZE_BOUNDS[-1] * 8 // 5)
+#: Slots of the table of shingle counts, and slots summed together.
+SLOTS, SLOT_BLOCK = 1 << 22, 1 << 16
 #: How many more prefix tokens, and common ones, a document may ask for.
 EXTRA_MATCHES = (0, 1, 3, 7, 15)
 #: Shingles that one task joins; larger sets of candidates are joined block by block.
@@ -56,6 +66,47 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(found[a:b])
 
 
+def _slot(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(42)).astype(np.int64)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """A block of counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def _unpacked(block: bytes) -> np.ndarray:
+    return np.frombuffer(block, f"u{len(block) // SLOT_BLOCK}").astype(np.uint64)
+
+
+def count_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
+    """Number of shingles in each slot, over all documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.uint32)
+        for batch in batches:
+            for _, piece in text_pieces(batch[text]):
+                found, _ = split_words(piece, WHITE_SPACE).shingles(width)
+                counts += np.bincount(_slot(found), minlength=SLOTS).astype(np.uint32)
+        blocks = counts.reshape(-1, SLOT_BLOCK)
+        for i in np.flatnonzero(blocks.any(1)).tolist():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": pa.array([_packed(blocks[i])])})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+                sums[i] = sums.get(i, np.uint64(0)) + _unpacked(counts.as_py())
+        for i, counts in sums.items():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([i], pa.int32()), "counts": pa.array([_packed(counts)])})
+
+    partial = map_batches(docs.select(text), count, "block int, counts binary")
+    total = np.zeros((SLOTS // SLOT_BLOCK, SLOT_BLOCK), np.uint64)
+    for row in map_batches(partial.repartition("block"), add, "block int, counts binary").collect():  # 32 MB at most
+        total[row.block] = _unpacked(row.counts)
+    return total.ravel().astype(np.min_scalar_type(total.max()))
+
+
 def _least_common(n: np.ndarray | int, percent: int):
     """Tokens that a set of n shares at least with any set that is similar enough."""
     return -(-percent * n // 100)
@@ -172,14 +223,9 @@ def share_prefixes(prefixes: list[np.ndarray], n: np.ndarray, percent: int) -> n
     return groups.of
 
 
-def _narrowed(cells: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Divide sets of candidates (id, n, cell) by prefixes with more common tokens; lone documents go."""
-
-    def prefixes(batch: pa.RecordBatch) -> list[pa.Array]:
-        first = [s[: len(s) - _least_common(len(s), percent) + 1 + EXTRA_MATCHES[-1]].view(np.int64) for s in shingle_sets(batch["text"], width)]
-        return [pa.array(first, pa.list_(pa.int64()))]
-
-    total = cells.groupBy("cell").agg(F.sum(F.col("n") * (100 - percent) / 100 + EXTRA_MATCHES[-1] + 1).alias("tokens"))
+def _narrowed(cells: DataFrame, percent: int) -> DataFrame:
+    """Divide sets of candidates (id, n, cell, prefix) by longer prefixes with more common tokens; lone documents go."""
+    total = cells.groupBy("cell").agg(F.sum(F.size("prefix")).alias("tokens"))
     sized = cells.join(total, "cell")
     large = F.col("tokens") > TASK_PREFIX_TOKENS
 
@@ -202,13 +248,31 @@ def _narrowed(cells: DataFrame, rows: DataFrame, width: int, percent: int) -> Da
         if held:
             yield divide()
 
-    divided = sized.where(~large).select("id", "n", "cell")
-    with_prefix = with_columns(_likely_in(rows, divided), "prefix array<bigint>", prefixes).drop("text")
-    small = divided.join(with_prefix, "id").repartition("cell").sortWithinPartitions("cell")
+    small = sized.where(~large).select("id", "n", "cell", "prefix").repartition("cell").sortWithinPartitions("cell")
     return map_batches(small, run, "id bigint, n bigint, cell bigint").unionByName(sized.where(large).select("id", "n", "cell"))
 
 
-def _candidates(rows: DataFrame, width: int, percent: int) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets of documents (id, cell) outside which no document has a similar one.
+
+    Tokens are matched within classes of size; sizes that are close enough
+    fall into the same class or the next one.
+    """
+    size_class = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent + 1e-9)))
+    rarest = F.slice("prefix", F.lit(1), F.expr(f"int(n - (n * {percent} + 99) div 100 + 1)"))
+    postings = sets.select("id", size_class.cast("int").alias("size"), F.explode(rarest).alias("token"))
+    common = postings.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("token")
+    path = scratch_path(sets.sparkSession, "common-tokens")
+    postings.join(common, "token", "left_semi").write.parquet(path)
+    postings = sets.sparkSession.read.parquet(path)
+    leaders = postings.groupBy("token", "size").agg(F.min("id").alias("leader"))
+    within = postings.join(leaders, ["token", "size"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    larger = leaders.select("token", (F.col("size") - 1).alias("size"), F.col("leader").alias("next"))
+    across = leaders.join(larger, ["token", "size"]).select(F.col("leader").alias("a"), F.col("next").alias("b"))
+    return connected_components(within.unionByName(across)).withColumnRenamed("component", "cell")
+
+
+def _with_equal_parts(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Sets of documents (id, cell) outside which no document has a similar one."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,20 +301,43 @@ def _likely_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(bit("id")) == F.col("part")) & is_set, "left_semi")
 
 
-def similar_documents(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
-    task_shingles: int = TASK_SHINGLES,
-) -> DataFrame:
-    """Per document: doc_id, n_shingles and component_id, the smallest id reachable by links.
+def _by_rare_shingles(rows: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sizes and keys of all sets, the distinct ones, and the candidates (id, n, cell) that share rare shingles."""
+    spark = rows.sparkSession
+    counts = spark.sparkContext.broadcast(count_shingles(rows, "text", width))
 
-    Documents link when their shingle sets have a Jaccard similarity of
-    ``percent`` or more.  Words are what white space separates, A-Z as a-z.  A
-    text of fewer than ``width`` words is one shingle; one without words, or
-    null, has none and links with nothing, and so does a document with a null
-    id.  Ids should be unique whole numbers; rows that share one are treated
-    as linked.
-    """
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    def describe(batch: pa.RecordBatch) -> list[pa.Array]:
+        sizes, keys, prefixes = [], [], []
+        for tokens in shingle_sets(batch["text"], width):
+            n = len(tokens)
+            sizes.append(n)
+            with np.errstate(over="ignore"):
+                keys.append(mix(tokens).sum(dtype=np.uint64).tobytes() + mix(tokens + np.uint64(1)).sum(dtype=np.uint64).tobytes())
+            k = n - _least_common(n, percent) + 1 + EXTRA_MATCHES[-1] if n else 0
+            rare = np.lexsort((tokens, counts.value[_slot(tokens)]))[:k]
+            prefixes.append(tokens[rare].view(np.int64))
+        bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
+        flat = pa.array(np.concatenate(prefixes) if prefixes else np.empty(0, np.int64))
+        return [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(pa.array(bounds), flat)]
+
+    path = scratch_path(spark, "shingle-sets")
+    with_columns(rows, "n bigint, key binary, prefix array<bigint>", describe).drop("text").write.parquet(path)
+    described = spark.read.parquet(path)
+    filled = described.where("n > 0 AND id IS NOT NULL")
+    path = scratch_path(spark, "distinct-sets")
+    filled.groupBy("n", "key").agg(F.min(F.struct(F.col("id").cast("bigint").alias("id"), "prefix")).alias("s")).select(
+        "n", "key", "s.*").write.parquet(path)
+    sets = spark.read.parquet(path)
+
+    cells = _narrowed(_candidates(sets, percent).join(sets.select("id", "n", "prefix"), "id"), percent)
+    path = scratch_path(spark, "candidates")
+    cells.write.parquet(path)
+    cells = spark.read.parquet(path)
+    return described, sets, cells
+
+
+def _by_equal_parts(rows: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like :func:`_by_rare_shingles`, but the candidates have an equal part."""
 
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes, keys = [], []
@@ -265,11 +352,26 @@ def similar_documents(
         F.min(F.col("id").cast("bigint")).alias("id")), "distinct-sets")
 
     rows = rows.where("id IS NOT NULL").select(F.col("id").cast("bigint"), "text")
-    cells = stored(_candidates(_likely_in(rows, sets), width, percent).join(sets.select("id", "n"), "id"), "candidates")
-    large = cells.groupBy("cell").agg(F.sum("n").alias("tokens")).where(F.col("tokens") > task_shingles).select("cell")
-    if not large.isEmpty():
-        cells = stored(_narrowed(cells.join(large, "cell", "left_semi"), rows, width, percent).unionByName(
-            cells.join(large, "cell", "left_anti")), "candidates")
+    cells = stored(_with_equal_parts(_likely_in(rows, sets), width, percent).join(sets.select("id", "n"), "id"), "candidates")
+    return described, sets, cells
+
+
+def similar_documents(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
+    task_shingles: int = TASK_SHINGLES,
+) -> DataFrame:
+    """Per document: doc_id, n_shingles and component_id, the smallest id reachable by links.
+
+    Documents link when their shingle sets have a Jaccard similarity of
+    ``percent`` or more.  Words are what white space separates, A-Z as a-z.  A
+    text of fewer than ``width`` words is one shingle; one without words, or
+    null, has none and links with nothing, and so does a document with a null
+    id.  Ids should be unique whole numbers; rows that share one are treated
+    as linked.
+    """
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    find = _by_equal_parts if percent >= PARTS_PERCENT else _by_rare_shingles
+    described, sets, cells = find(rows, width, percent)
     blocks = cells.groupBy("cell").agg(F.ceil(F.sum("n") / task_shingles).alias("blocks"))
     dealt = cells.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).select(
         "id", "cell", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
@@ -285,7 +387,7 @@ def similar_documents(
 
 
 def _join_cells(width: int, percent: int, task_shingles: int):
-    """Joins the documents of whole cells; small cells are joined together, as they share no part."""
+    """Joins the documents of whole cells; small cells are joined together."""
 
     def link(held: list[tuple]) -> pa.RecordBatch:
         ids, blocks, pair, sets = zip(*held)

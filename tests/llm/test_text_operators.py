@@ -102,6 +102,14 @@ def test_similar_sets_have_a_part_in_common_and_others_hardly_ever():
     assert found[found > 1].sum() < 0.02 * found.sum()
 
 
+def test_similar_documents_match_brute_force_below_the_limit_for_parts(spark):
+    rng = random.Random(4)
+    texts = [None, "one", "one two"] + [
+        " ".join(rng.choice("xyz") if rng.random() < 0.03 else f"w{i * i % 50}" for i in range(rng.choice([9, 10, 60, 70]))) for _ in range(150)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_documents(_docs(spark, texts), width=3, percent=80).collect()}
+    assert got == _components(texts, 3, 80)
+
+
 def test_passage_of_a_repeated_row_is_found_elsewhere(spark):
     passage = "a b c\nd e f\ng h"
     docs = _docs(spark, [passage, passage, passage + "\nown"], [1, 1, 2])
