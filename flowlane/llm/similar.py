@@ -30,13 +30,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlane.llm.arrow import map_batches, text_pieces, with_columns
 from flowlane.llm.components import Groups, connected_components
 from flowlane.llm.words import WHITE_SPACE, mix, split_words
-from flowlane.session import scratch_path, stored
+from flowlane.session import stored
 from flowlane.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
@@ -223,53 +224,71 @@ def share_prefixes(prefixes: list[np.ndarray], n: np.ndarray, percent: int) -> n
     return groups.of
 
 
-def _narrowed(cells: DataFrame, percent: int) -> DataFrame:
-    """Divide sets of candidates (id, n, cell, prefix) by longer prefixes with more common tokens; lone documents go."""
-    total = cells.groupBy("cell").agg(F.sum(F.size("prefix")).alias("tokens"))
-    sized = cells.join(total, "cell")
-    large = F.col("tokens") > TASK_PREFIX_TOKENS
+def _rarest(tokens: np.ndarray, counts: np.ndarray, percent: int, extra: int = 0) -> np.ndarray:
+    """The tokens of a set among which every similar set has one too, or ``extra`` more, if there are so many."""
+    if not len(tokens):
+        return tokens
+    return tokens[np.lexsort((tokens, counts[_slot(tokens)]))[: len(tokens) - _least_common(len(tokens), percent) + 1 + extra]]
+
+
+def _with_rare_shingles(rows: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
+    """Sets of documents (id, cell) outside which no document has a similar one.
+
+    Of all documents with one rare token, those next to each other in size are
+    linked if they are close enough; so all that may be similar are.
+    """
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, piece in text_pieces(batch["text"]):
+                sets = list(shingle_sets(piece, width))
+                found = [_rarest(s, counts.value, percent) for s in sets]
+                times = [len(f) for f in found]
+                yield pa.RecordBatch.from_pydict({
+                    "token": (np.concatenate(found) >> np.uint64(16)).astype(np.int64),
+                    "n": np.repeat(np.array([len(s) for s in sets], np.int64), times),
+                    "id": np.repeat(batch["id"].slice(first, len(piece)).to_numpy(), times)})
+
+    by_size = Window.partitionBy("token").orderBy("n", "id")
+    near = F.lag("n").over(by_size) * 100 >= F.col("n") * percent
+    pairs = map_batches(rows, rare, "token bigint, n bigint, id bigint").select(
+        F.col("id").alias("a"), F.when(near, F.lag("id").over(by_size)).alias("b"))
+    return connected_components(pairs).withColumnRenamed("component", "cell")
+
+
+def _narrowed(cells: DataFrame, rows: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
+    """Divide sets of candidates (id, n, cell) by longer prefixes with more common tokens; lone documents go."""
+    longest = F.expr(f"least(n, n - (n * {percent} + 99) div 100 + {1 + EXTRA_MATCHES[-1]})")
+    large = cells.groupBy("cell").agg((F.sum(longest) > TASK_PREFIX_TOKENS).alias("large"))
+    sized = stored(cells.join(large, "cell"), "sized-candidates")
+
+    def prefixes(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = [_rarest(s, counts.value, percent, EXTRA_MATCHES[-1]) for s in shingle_sets(batch["text"], width)]
+        return [pa.array([f.tobytes() for f in found], pa.binary())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def divide() -> pa.RecordBatch:
-            ids, n, prefixes = (list(x) for x in zip(*held))
-            ids, of = np.array(ids, np.int64), share_prefixes(prefixes, np.array(n), percent)
+            ids, n, found = (list(x) for x in zip(*held))
+            ids, of = np.array(ids, np.int64), share_prefixes(found, np.array(n), percent)
             kept = np.bincount(of, minlength=len(of))[of] > 1
             return pa.RecordBatch.from_pydict({"id": ids[kept], "n": np.array(n, np.int64)[kept], "cell": ids[of][kept]})
 
         held, size, last = [], 0, None
         for batch in batches:
-            for name, n, cell, prefix in zip(*(batch[c].to_pylist() for c in ("id", "n", "cell")), batch["prefix"]):
+            for name, n, cell, prefix in zip(*(batch[c].to_pylist() for c in ("id", "n", "cell", "prefix"))):
                 if cell != last and size > TASK_PREFIX_TOKENS // 32:
                     yield divide()
                     held, size = [], 0
                 last = cell
-                held.append((name, n, prefix.values.to_numpy()))
+                held.append((name, n, np.frombuffer(prefix, np.uint64)))
                 size += len(held[-1][2])
         if held:
             yield divide()
 
-    small = sized.where(~large).select("id", "n", "cell", "prefix").repartition("cell").sortWithinPartitions("cell")
-    return map_batches(small, run, "id bigint, n bigint, cell bigint").unionByName(sized.where(large).select("id", "n", "cell"))
-
-
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets of documents (id, cell) outside which no document has a similar one.
-
-    Tokens are matched within classes of size; sizes that are close enough
-    fall into the same class or the next one.
-    """
-    size_class = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent + 1e-9)))
-    rarest = F.slice("prefix", F.lit(1), F.expr(f"int(n - (n * {percent} + 99) div 100 + 1)"))
-    postings = sets.select("id", size_class.cast("int").alias("size"), F.explode(rarest).alias("token"))
-    common = postings.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("token")
-    path = scratch_path(sets.sparkSession, "common-tokens")
-    postings.join(common, "token", "left_semi").write.parquet(path)
-    postings = sets.sparkSession.read.parquet(path)
-    leaders = postings.groupBy("token", "size").agg(F.min("id").alias("leader"))
-    within = postings.join(leaders, ["token", "size"]).select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    larger = leaders.select("token", (F.col("size") - 1).alias("size"), F.col("leader").alias("next"))
-    across = leaders.join(larger, ["token", "size"]).select(F.col("leader").alias("a"), F.col("next").alias("b"))
-    return connected_components(within.unionByName(across)).withColumnRenamed("component", "cell")
+    small = sized.where(~F.col("large")).drop("large")
+    described = with_columns(_likely_in(rows, small), "prefix binary", prefixes).drop("text")
+    together = small.join(described, "id").repartition("cell").sortWithinPartitions("cell")
+    return map_batches(together, run, "id bigint, n bigint, cell bigint").unionByName(sized.where("large").select("id", "n", "cell"))
 
 
 def _with_equal_parts(rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -301,43 +320,8 @@ def _likely_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(bit("id")) == F.col("part")) & is_set, "left_semi")
 
 
-def _by_rare_shingles(rows: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sizes and keys of all sets, the distinct ones, and the candidates (id, n, cell) that share rare shingles."""
-    spark = rows.sparkSession
-    counts = spark.sparkContext.broadcast(count_shingles(rows, "text", width))
-
-    def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-        sizes, keys, prefixes = [], [], []
-        for tokens in shingle_sets(batch["text"], width):
-            n = len(tokens)
-            sizes.append(n)
-            with np.errstate(over="ignore"):
-                keys.append(mix(tokens).sum(dtype=np.uint64).tobytes() + mix(tokens + np.uint64(1)).sum(dtype=np.uint64).tobytes())
-            k = n - _least_common(n, percent) + 1 + EXTRA_MATCHES[-1] if n else 0
-            rare = np.lexsort((tokens, counts.value[_slot(tokens)]))[:k]
-            prefixes.append(tokens[rare].view(np.int64))
-        bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-        flat = pa.array(np.concatenate(prefixes) if prefixes else np.empty(0, np.int64))
-        return [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(pa.array(bounds), flat)]
-
-    path = scratch_path(spark, "shingle-sets")
-    with_columns(rows, "n bigint, key binary, prefix array<bigint>", describe).drop("text").write.parquet(path)
-    described = spark.read.parquet(path)
-    filled = described.where("n > 0 AND id IS NOT NULL")
-    path = scratch_path(spark, "distinct-sets")
-    filled.groupBy("n", "key").agg(F.min(F.struct(F.col("id").cast("bigint").alias("id"), "prefix")).alias("s")).select(
-        "n", "key", "s.*").write.parquet(path)
-    sets = spark.read.parquet(path)
-
-    cells = _narrowed(_candidates(sets, percent).join(sets.select("id", "n", "prefix"), "id"), percent)
-    path = scratch_path(spark, "candidates")
-    cells.write.parquet(path)
-    cells = spark.read.parquet(path)
-    return described, sets, cells
-
-
-def _by_equal_parts(rows: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Like :func:`_by_rare_shingles`, but the candidates have an equal part."""
+def _described(rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Size and key of every document's set (id, n, key), and the distinct sets that are not empty, by their smallest id."""
 
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes, keys = [], []
@@ -348,12 +332,19 @@ def _by_equal_parts(rows: DataFrame, width: int, percent: int) -> tuple[DataFram
         return [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary())]
 
     described = stored(with_columns(rows, "n bigint, key binary", describe).drop("text"), "shingle-sets")
-    sets = stored(described.where("n > 0 AND id IS NOT NULL").groupBy("n", "key").agg(
+    return described, stored(described.where("n > 0 AND id IS NOT NULL").groupBy("n", "key").agg(
         F.min(F.col("id").cast("bigint")).alias("id")), "distinct-sets")
 
+
+def _candidates(rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The distinct sets that may have a similar one (id, n, cell), with all of these in the same cell."""
     rows = rows.where("id IS NOT NULL").select(F.col("id").cast("bigint"), "text")
-    cells = stored(_with_equal_parts(_likely_in(rows, sets), width, percent).join(sets.select("id", "n"), "id"), "candidates")
-    return described, sets, cells
+    distinct = _likely_in(rows, sets)
+    if percent >= PARTS_PERCENT:
+        return stored(_with_equal_parts(distinct, width, percent).join(sets.select("id", "n"), "id"), "candidates")
+    counts = rows.sparkSession.sparkContext.broadcast(count_shingles(rows, "text", width))
+    cells = _with_rare_shingles(distinct, counts, width, percent).join(sets.select("id", "n"), "id")
+    return stored(_narrowed(cells, rows, counts, width, percent), "candidates")
 
 
 def similar_documents(
@@ -370,8 +361,8 @@ def similar_documents(
     as linked.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    find = _by_equal_parts if percent >= PARTS_PERCENT else _by_rare_shingles
-    described, sets, cells = find(rows, width, percent)
+    described, sets = _described(rows, width)
+    cells = _candidates(rows, sets, width, percent)
     blocks = cells.groupBy("cell").agg(F.ceil(F.sum("n") / task_shingles).alias("blocks"))
     dealt = cells.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).select(
         "id", "cell", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(

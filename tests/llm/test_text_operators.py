@@ -3,12 +3,14 @@
 import collections
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flowlane.llm import decontaminate, language, lines, similar, urls
+from flowlane.session import checkpoint_root
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -110,6 +112,16 @@ def test_similar_documents_match_brute_force_below_the_limit_for_parts(spark):
     assert got == _components(texts, 3, 80)
 
 
+def test_search_for_similar_documents_stores_little_of_different_ones(spark):
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(100_000)) for _ in range(200)) for _ in range(2000)]
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {f for f in folder.rglob("*") if f.is_file()}
+    found = similar.similar_documents(_docs(spark, texts), percent=80).where("doc_id <> component_id").count()
+    stored = sum(f.stat().st_size for f in folder.rglob("*") if f.is_file() and f not in before)
+    assert found == 0 and stored < sum(map(len, texts)) / 6
+
+
 def test_passage_of_a_repeated_row_is_found_elsewhere(spark):
     passage = "a b c\nd e f\ng h"
     docs = _docs(spark, [passage, passage, passage + "\nown"], [1, 1, 2])
