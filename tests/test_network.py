@@ -130,3 +130,29 @@ def test_state_averaging_with_many_shards(spark):
     assert np.allclose(state["stats"], want[3 * n_params : 3 * n_params + n_stats])
     assert state["t"][0] == states[:, -1].max()
     assert sums["rows"] == rows.sum() and sums["batches"] == 2 * shards
+
+
+def test_copies_learn_side_by_side_as_they_do_alone():
+    arch, rng = mlp.Architecture(inputs=5, hidden=(8, 4)), np.random.default_rng(3)
+    x, y, w = rng.normal(size=(2, 16, 5)), rng.integers(0, 2, (2, 16)), rng.random((2, 16))
+    states = [mlp.initial_state(arch, seed) for seed in (1, 2)]
+
+    def step(params, stats, *rows):
+        grads = np.empty_like(params)
+        loss, correct, _ = mlp._train_step(
+            arch, mlp.unpack(params, arch.trainable_shapes()), mlp.unpack(stats, arch.stat_shapes()), *rows, rng, 0.0, 1e-3,
+            mlp.unpack(grads, arch.trainable_shapes()))
+        return loss, correct, grads, stats
+
+    alone = [step(s["params"], s["stats"].copy(), *rows) for s, *rows in zip(states, x, y, w)]
+    loss, correct, grads, stats = step(*(np.stack([s[key] for s in states]) for key in ("params", "stats")), x, y, w)
+    assert np.isclose(loss, alone[0][0] + alone[1][0]) and correct == alone[0][1] + alone[1][1]
+    assert np.allclose(grads, [a[2] for a in alone]) and np.allclose(stats, [a[3] for a in alone])
+
+
+def test_copies_use_every_row():
+    arch, rng = mlp.Architecture(inputs=5, hidden=(8, 4)), np.random.default_rng(3)
+    x, y = rng.normal(size=(150, 5)), rng.integers(0, 2, 150)
+    state, _, _, batches = mlp.train_rows(arch, mlp.initial_state(arch, 1), x, y, np.ones(150), rng, 16, 0.01, 1e-4, 0.1, copies=4)
+    # Two mini-batches of each copy, then 22 rows in two more.
+    assert batches == 10 and state["t"][0] == 4 and state["params"].shape == (mlp.state_size(arch)[0],)
